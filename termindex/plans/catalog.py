@@ -9,6 +9,8 @@ folder and return what they read back from their own output.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,13 @@ from termindex.functions.text import DOC_SUFFIX_CHARS
 from termindex.operators import cells as cell_ops
 from termindex.operators import corpus as corpus_ops
 from termindex.operators import index as index_ops
+from termindex.operators import reports, sketches
 from termindex.operators import tokens as token_ops
 from termindex.operators.render import REPORT_RECORD_END, export_lines, postings_text
-from termindex.plans import jobs
+from termindex.plans import incremental, jobs
 from termindex.sources import storage
 from termindex.sources.tables import (
+    read_corpus_files,
     read_corpus_lines,
     read_documents,
     read_stop_terms,
@@ -204,3 +208,162 @@ def export_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def export_properties_job(spark: SparkSession, tables: str) -> DataFrame:
     return _export(spark, tables, "properties")
+
+
+# -- the term table ----------------------------------------------------------
+
+CELL_FREQUENCY_FAMILY = "properties"
+
+
+def term_table_current(spark: SparkSession, tables: str) -> DataFrame:
+    return current_term_cells(spark, tables)
+
+
+def cell_frequencies(spark: SparkSession, tables: str) -> DataFrame:
+    return cell_ops.cell_frequencies(current_term_cells(spark, tables), CELL_FREQUENCY_FAMILY)
+
+
+def term_table_unparsable_cells(spark: SparkSession, tables: str) -> DataFrame:
+    return cell_ops.unparsable_cells(current_term_cells(spark, tables))
+
+
+def term_table_upsert(spark: SparkSession, tables: str) -> DataFrame:
+    """Upsert every word's two-decimal mean into a copy of the term table; return the table."""
+    run = storage.new_run_dir(spark, "term-table-upsert")
+    table = _imported_table(spark, tables, run)
+    jobs.upsert_means(spark, table, landed_term_statistics(spark, tables))
+    return _table_rows(spark, table)
+
+
+def index_then_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Upsert the corpus means into a copy of the table, then export family 'value'."""
+    run = storage.new_run_dir(spark, "index-then-export")
+    table = _imported_table(spark, tables, run)
+    jobs.upsert_means(spark, table, landed_term_statistics(spark, tables))
+    jobs.export_job(spark, table, "value", f"{run}/export")
+    return export_lines(cell_ops.cell_frequencies(read_term_table(spark, table), "value"))
+
+
+def rebuild_then_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Rebuild a copy of the table of unrounded means, then export family 'properties'."""
+    run = storage.new_run_dir(spark, "rebuild-then-export")
+    table = _imported_table(spark, tables, run)
+    jobs.table_rebuild_job(index_corpus(spark, tables), table)
+    jobs.export_job(spark, table, "properties", f"{run}/export")
+    return export_lines(cell_ops.cell_frequencies(read_term_table(spark, table), "properties"))
+
+
+def stale_term_cells(spark: SparkSession, tables: str) -> DataFrame:
+    kept = corpus_ops.distinct_lines(landed_lines(spark, tables))
+    terms = token_ops.token_occurrences(kept, keep=()).distinct()
+    return reports.stale_term_cells(current_term_cells(spark, tables), terms)
+
+
+def term_table_drift(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.term_table_drift(current_term_cells(spark, tables), landed_term_statistics(spark, tables))
+
+
+# -- corpus and index reports ------------------------------------------------
+
+
+def _loaded(spark: SparkSession, tables: str) -> DataFrame:
+    return corpus_ops.load_corpus(landed_lines(spark, tables), DOC_SUFFIX_CHARS)
+
+
+def corpus_profile(spark: SparkSession, tables: str) -> DataFrame:
+    corpus = _loaded(spark, tables)
+    stats = index_ops.term_statistics(jobs.corpus_term_frequency(corpus))
+    return reports.corpus_profile(corpus, stats)
+
+
+def document_lengths(spark: SparkSession, tables: str) -> DataFrame:
+    corpus = _loaded(spark, tables)
+    return reports.document_lengths(corpus, jobs.corpus_term_frequency(corpus))
+
+
+def top_terms_by_df(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.top_terms_by_df(landed_term_statistics(spark, tables))
+
+
+def df_histogram(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.df_histogram(landed_term_statistics(spark, tables))
+
+
+def document_exclusive_terms(spark: SparkSession, tables: str) -> DataFrame:
+    corpus = _loaded(spark, tables)
+    return reports.document_exclusive_terms(corpus, jobs.corpus_term_frequency(corpus))
+
+
+def document_merge_audit(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.document_merge_audit(_loaded(spark, tables))
+
+
+def redelivered_lines_audit(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.redelivered_lines_audit(landed_lines(spark, tables))
+
+
+def idle_files(spark: SparkSession, tables: str) -> DataFrame:
+    files = read_corpus_files(spark, table_path(tables, "corpus_files"))
+    return reports.idle_files(files, landed_lines(spark, tables))
+
+
+def rounding_mode_audit(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.rounding_mode_audit(landed_term_statistics(spark, tables))
+
+
+def index_term_order(spark: SparkSession, tables: str) -> DataFrame:
+    kept = corpus_ops.distinct_lines(landed_lines(spark, tables))
+    terms = token_ops.token_occurrences(kept, keep=()).distinct()
+    return reports.index_term_order(terms, storage.new_run_dir(spark, "term-order"))
+
+
+def stop_list_effect(spark: SparkSession, tables: str) -> DataFrame:
+    kept = corpus_ops.distinct_lines(landed_lines(spark, tables))
+    counts = token_ops.token_occurrences(kept, keep=()).groupBy("term").agg(F.count(F.lit(1)).alias("cf"))
+    stops = read_stop_terms(spark, table_path(tables, "stop_terms"))
+    return reports.stop_list_effect(stops, counts)
+
+
+# -- approximate statistics ----------------------------------------------------
+
+
+def approx_vocabulary_size(spark: SparkSession, tables: str) -> DataFrame:
+    kept = corpus_ops.distinct_lines(landed_lines(spark, tables))
+    return sketches.approx_vocabulary_size(token_ops.token_occurrences(kept, keep=()))
+
+
+def approx_heavy_terms(spark: SparkSession, tables: str) -> DataFrame:
+    corpus = _loaded(spark, tables)
+    stats = index_ops.term_statistics(jobs.corpus_term_frequency(corpus))
+    return sketches.heavy_terms(stats, corpus.select("doc").distinct())
+
+
+def approx_df_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    stats = landed_term_statistics(spark, tables)
+    return sketches.approx_quantiles(stats, "df", sketches.DF_QUANTILES, "df_at")
+
+
+def approx_document_length_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    lengths = reports.document_token_counts(_loaded(spark, tables))
+    return sketches.approx_quantiles(lengths, "tokens", sketches.LENGTH_QUANTILES, "tokens")
+
+
+# -- incremental runs ----------------------------------------------------------
+
+# The split point of the incremental merge: lines landed before it are indexed
+# by run one, the rest by run two.
+INCREMENTAL_CUTOFF = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc)
+
+
+def incremental_index_merge(spark: SparkSession, tables: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "incremental-index")
+    lines = landed_lines(spark, tables)
+    incremental.index_before(lines, INCREMENTAL_CUTOFF, f"{run}/run_one")
+    return incremental.index_after(lines, INCREMENTAL_CUTOFF, f"{run}/run_one", f"{run}/merged")
+
+
+def replay_daily_upserts(spark: SparkSession, tables: str) -> DataFrame:
+    run = storage.new_run_dir(spark, "daily-replay")
+    table = _imported_table(spark, tables, run)
+    incremental.replay_daily_upserts(landed_lines(spark, tables), table, f"{run}/replay")
+    return _table_rows(spark, table)
