@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termindex.functions.text import DOC_SUFFIX_CHARS
+from termindex.functions.time import utc_day
 from termindex.operators import cells as cell_ops
 from termindex.operators.corpus import load_corpus
 from termindex.operators.index import term_frequency, term_statistics
@@ -23,11 +24,6 @@ from termindex.sources import storage
 from termindex.sources.term_table import read_term_table, write_term_table
 
 
-def utc_day(ts: Column) -> Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
-
-
 def merge_counts(saved: DataFrame, fresh: DataFrame) -> DataFrame:
     """Sum two ``(term, doc, tf)`` count tables."""
     both = saved.select("term", "doc", "tf").unionByName(fresh.select("term", "doc", "tf"))

@@ -272,3 +272,173 @@ REBUILD_THEN_EXPORT = (
     + JAVA_DOUBLE.replace("X", "avg_tf")
     + " AS line FROM stats"
 )
+
+INCREMENTAL_INDEX_MERGE = TERM_STATISTICS
+
+CORPUS_PROFILE = (
+    "WITH"
+    + LOADED
+    + ","
+    + INDEX
+    + r"""
+SELECT (SELECT count(DISTINCT doc) FROM named) AS documents,
+       (SELECT count(*) FROM named) AS lines,
+       (SELECT coalesce(sum(cf), 0) FROM stats)::BIGINT AS tokens,
+       (SELECT coalesce(sum(df), 0) FROM stats)::BIGINT AS postings,
+       (SELECT count(*) FROM stats) AS distinct_terms,
+       (SELECT coalesce(max(df), 0) FROM stats) AS max_df"""
+)
+
+DOCUMENT_LENGTHS = (
+    "WITH"
+    + LOADED
+    + ","
+    + INDEX
+    + r"""
+SELECT n.doc, count(DISTINCT n.path) AS files, count(*) AS lines,
+       coalesce((SELECT sum(tf) FROM tf WHERE tf.doc = n.doc), 0)::BIGINT AS tokens,
+       coalesce((SELECT count(*) FROM tf WHERE tf.doc = n.doc), 0) AS distinct_terms
+FROM named n GROUP BY n.doc"""
+)
+
+TOP_TERMS_BY_DF = (
+    "WITH"
+    + LOADED
+    + ","
+    + INDEX
+    + r"""
+SELECT term, df, cf, rank FROM (
+  SELECT term, df, cf, CAST(row_number() OVER (ORDER BY df DESC, cf DESC, term ASC) AS INTEGER) AS rank FROM stats
+) WHERE rank <= 100"""
+)
+
+DF_HISTOGRAM = "WITH" + LOADED + "," + INDEX + "\nSELECT df, count(*) AS terms FROM stats GROUP BY df"
+
+DOCUMENT_EXCLUSIVE_TERMS = (
+    "WITH"
+    + LOADED
+    + ","
+    + INDEX
+    + r""",
+exclusive AS (
+  SELECT tf.doc, count(*) AS n, sum(tf.tf) AS occurrences
+  FROM tf JOIN stats USING (term) WHERE stats.df = 1 GROUP BY tf.doc
+)
+SELECT d.doc, coalesce(e.n, 0) AS exclusive_terms, coalesce(e.occurrences, 0)::BIGINT AS exclusive_tokens
+FROM (SELECT DISTINCT doc FROM named) d LEFT JOIN exclusive e USING (doc)"""
+)
+
+DOCUMENT_MERGE_AUDIT = (
+    "WITH"
+    + LOADED
+    + r"""
+SELECT doc, list(DISTINCT path ORDER BY path) AS paths, count(*) AS lines
+FROM named GROUP BY doc HAVING count(DISTINCT path) >= 2"""
+)
+
+REDELIVERED_LINES_AUDIT = r"""
+SELECT path, count(*) AS rows, count(DISTINCT "offset") AS distinct_lines,
+       count(*) - count(DISTINCT "offset") AS extra_rows
+FROM corpus_lines GROUP BY path HAVING count(*) > count(DISTINCT "offset")"""
+
+IDLE_FILES = r"""
+SELECT path, CASE WHEN left(regexp_extract(path, '[^/]*$'), 1) IN ('_', '.') THEN 'hidden' ELSE 'empty' END AS reason
+FROM corpus_files
+WHERE left(regexp_extract(path, '[^/]*$'), 1) IN ('_', '.')
+   OR path NOT IN (SELECT DISTINCT path FROM corpus_lines)"""
+
+ROUNDING_MODE_AUDIT = (
+    "WITH"
+    + LOADED
+    + ","
+    + INDEX
+    + "\nSELECT term, cf, df, half_even AS index_avg, half_up AS report_avg FROM rendered WHERE half_even <> half_up"
+)
+
+INDEX_TERM_ORDER = (
+    "WITH"
+    + LOADED
+    + r"""
+SELECT term, row_number() OVER (ORDER BY term || '#') AS position FROM (SELECT DISTINCT term FROM tokens)"""
+)
+
+STOP_LIST_EFFECT = (
+    "WITH"
+    + LOADED
+    + r""",
+counts AS (SELECT term, count(*) AS n FROM tokens GROUP BY term),
+entries AS (SELECT DISTINCT list_name, term FROM stop_terms)
+SELECT e.list_name, count(*) AS entries,
+       coalesce(sum(c.n), 0)::BIGINT AS dropped_tokens, count(c.n) AS dropped_terms
+FROM entries e LEFT JOIN counts c ON c.term = e.term
+GROUP BY e.list_name"""
+)
+
+STALE_TERM_CELLS = (
+    "WITH"
+    + CURRENT_CELLS
+    + ","
+    + LOADED
+    + r"""
+SELECT row_key, value, ts FROM current_cells
+WHERE family = 'value' AND qualifier = 'num' AND row_key NOT IN (SELECT DISTINCT term FROM tokens)"""
+)
+
+TERM_TABLE_DRIFT = (
+    "WITH"
+    + CURRENT_CELLS
+    + ","
+    + LOADED
+    + ","
+    + INDEX
+    + r"""
+SELECT c.row_key, TRY_CAST(trim(c.value) AS DOUBLE) AS stored, CAST(printf('%.2f', s.avg_tf) AS DOUBLE) AS fresh,
+       TRY_CAST(trim(c.value) AS DOUBLE) <> CAST(printf('%.2f', s.avg_tf) AS DOUBLE) AS changed
+FROM current_cells c JOIN stats s ON s.term = c.row_key
+WHERE c.family = 'value' AND c.qualifier = 'num'"""
+)
+
+REPLAY_DAILY_UPSERTS = (
+    "WITH"
+    + CURRENT_CELLS
+    + ","
+    + LOADED
+    + r""",
+day_tf AS (
+  SELECT CAST(landed AT TIME ZONE 'UTC' AS DATE) AS day, term, doc, count(*) AS tf FROM tokens GROUP BY ALL
+),
+day_stats AS (
+  SELECT day, term, CAST(sum(tf) AS DOUBLE) / count(*) AS avg_tf FROM day_tf GROUP BY day, term
+),
+last_day AS (
+  SELECT term AS row_key, 'value' AS family, 'num' AS qualifier, printf('%.2f', arg_max(avg_tf, day)) AS value
+  FROM day_stats GROUP BY term
+)
+SELECT row_key, family, qualifier, value FROM current_cells
+WHERE NOT (family = 'value' AND qualifier = 'num' AND row_key IN (SELECT row_key FROM last_day))
+UNION ALL
+SELECT row_key, family, qualifier, value FROM last_day"""
+)
+
+DAILY_LANDING_VOLUME = (
+    "WITH"
+    + LOADED
+    + r"""
+SELECT CAST(landed AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT path) AS files, count(*) AS lines,
+       sum(len(regexp_extract_all(coalesce(text, ''), '[^ \t\n\r\f]+')))::BIGINT AS tokens
+FROM loaded GROUP BY 1"""
+)
+
+DAILY_NEW_TERMS = (
+    "WITH"
+    + LOADED
+    + r"""
+SELECT first_day AS day, count(*) AS new_terms FROM (
+  SELECT term, min(CAST(landed AT TIME ZONE 'UTC' AS DATE)) AS first_day FROM tokens GROUP BY term
+) GROUP BY first_day"""
+)
+
+LATE_FILE_ARRIVALS = r"""
+SELECT path, modified, landed, (epoch_us(landed) - epoch_us(modified)) / 3600000000.0 AS lag_hours
+FROM corpus_files
+WHERE landed IS NOT NULL AND epoch_us(landed) - epoch_us(modified) > 24 * 3600000000"""

@@ -35,6 +35,23 @@ CHECKED = {
     "term_table_upsert": reference_sql.TERM_TABLE_UPSERT,
     "term_table_unparsable_cells": reference_sql.TERM_TABLE_UNPARSABLE_CELLS,
     "rebuild_then_export": reference_sql.REBUILD_THEN_EXPORT,
+    "export_job": reference_sql.EXPORT_JOB,
+    "index_then_export": reference_sql.INDEX_THEN_EXPORT,
+    "incremental_index_merge": reference_sql.INCREMENTAL_INDEX_MERGE,
+    "corpus_profile": reference_sql.CORPUS_PROFILE,
+    "document_lengths": reference_sql.DOCUMENT_LENGTHS,
+    "top_terms_by_df": reference_sql.TOP_TERMS_BY_DF,
+    "df_histogram": reference_sql.DF_HISTOGRAM,
+    "document_exclusive_terms": reference_sql.DOCUMENT_EXCLUSIVE_TERMS,
+    "document_merge_audit": reference_sql.DOCUMENT_MERGE_AUDIT,
+    "redelivered_lines_audit": reference_sql.REDELIVERED_LINES_AUDIT,
+    "idle_files": reference_sql.IDLE_FILES,
+    "rounding_mode_audit": reference_sql.ROUNDING_MODE_AUDIT,
+    "index_term_order": reference_sql.INDEX_TERM_ORDER,
+    "stop_list_effect": reference_sql.STOP_LIST_EFFECT,
+    "stale_term_cells": reference_sql.STALE_TERM_CELLS,
+    "term_table_drift": reference_sql.TERM_TABLE_DRIFT,
+    "replay_daily_upserts": reference_sql.REPLAY_DAILY_UPSERTS,
 }
 
 
