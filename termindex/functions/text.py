@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 # space, tab, line feed, carriage return and form feed. Vertical tab, NBSP,
 # U+3000, U+2028 and '#' are ordinary word characters.
 WORD_PATTERN = r"[^ \t\n\r\f]+"
+DELIMITER_PATTERN = r"[ \t\n\r\f]+"
 
 # A byte-order mark at the very start of a file is not text.
 BYTE_ORDER_MARK = "\ufeff"
@@ -32,6 +33,13 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), 0)
 
 
+def word_pieces(text: Column) -> Column:
+    """``text`` split at runs of delimiters: the words, plus an empty string
+    where the text starts or ends with a delimiter. Exploding this and dropping
+    the empty pieces is the fastest way to get one row per word."""
+    return F.split(text, DELIMITER_PATTERN)
+
+
 def base_name(path: Column) -> Column:
     """The part of a path after its last '/'."""
     return F.substring_index(path, "/", -1)

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termindex.functions.text import is_ascii_led, words
+from termindex.functions.text import is_ascii_led, word_pieces
 
 # The report job's built-in stop list: these 29 single kana.
 DEFAULT_STOP_TERMS = (
@@ -26,7 +26,8 @@ def token_occurrences(corpus: DataFrame, keep: Iterable[str] = ("doc",)) -> Data
     Null, empty and blank lines give no rows. Words are kept exactly as
     written: no case folding, normalisation or punctuation stripping.
     """
-    return corpus.select(*keep, F.explode(words(F.col("text"))).alias("term"))
+    pieces = corpus.select(*keep, F.explode(word_pieces(F.col("text"))).alias("term"))
+    return pieces.where(F.col("term") != "")
 
 
 def drop_ascii_led(tokens: DataFrame) -> DataFrame:

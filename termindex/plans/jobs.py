@@ -57,16 +57,19 @@ def corpus_from_text_files(files: DataFrame, strip_chars: int = DOC_SUFFIX_CHARS
 
 
 def spread(corpus: DataFrame) -> DataFrame:
-    """Spread a corpus read as fewer partitions than the cluster has cores.
+    """Spread a ``(doc, text)`` corpus read as fewer partitions than the cluster has cores.
 
     A single large Parquet row group or an unsplittable compressed file is
-    read by one task; a round-robin repartition lets every core tokenize.
-    Inputs that are already split are left alone, so big inputs pay no shuffle.
+    read by one task. Hash-partitioning on the whole row lets every core
+    tokenize; only exact duplicate rows land together, and a hash exchange
+    is deterministic under task retries (a round-robin one would need an
+    extra sort). Inputs that are already split are left alone, so big inputs
+    pay no shuffle.
     """
     spark = corpus.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if corpus.rdd.getNumPartitions() < cores:
-        return corpus.repartition(cores)
+        return corpus.repartition(cores, "doc", "text")
     return corpus
 
 
