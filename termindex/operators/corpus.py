@@ -5,7 +5,7 @@ from hidden files, and the first line of a file may start with a byte-order
 mark. Loading keeps one row per (path, offset) from visible files, drops the
 mark and names each line's document after its file.
 
-At scale the de-duplication is one hash shuffle on (path, offset) with a
+At scale the de-duplication is one hash shuffle of the lines with a
 map-side partial aggregate, so a line delivered many times is collapsed
 before the shuffle and a hot file spreads over all tasks by its offsets.
 """
@@ -36,7 +36,10 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
     Columns ``path, offset, text, landed``; null text stays null.
     """
-    kept = visible_lines(lines).select(*LINE_KEY, "text", "landed").dropDuplicates(LINE_KEY)
+    # Rows equal in (path, offset) are identical copies, so a distinct over the
+    # whole row keeps one per line; it runs as a hash aggregate, where keeping
+    # the first text per (path, offset) would need a sort of the whole corpus.
+    kept = visible_lines(lines).select(*LINE_KEY, "text", "landed").distinct()
     return kept.select(
         *LINE_KEY,
         without_mark(F.col("text"), F.col("offset")).alias("text"),
