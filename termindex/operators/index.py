@@ -69,9 +69,9 @@ def index_entries_in_record_order(tf: DataFrame, partitions: int | None = None)
     if partitions is None:
         partitions = int(tf.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = keyed.repartitionByRange(partitions, "record_key")
-    entries = ranged.groupBy("record_key").agg(
-        F.first("term").alias("term"), *_statistics(tf), _postings()
-    )
+    # The word is determined by its record key, so grouping on both adds no
+    # split and keeps the word without a first() aggregate.
+    entries = ranged.groupBy("record_key", "term").agg(*_statistics(tf), _postings())
     return entries.sortWithinPartitions("record_key").select(
         "record_key", "term", "cf", "df", (F.col("cf") / F.col("df")).alias("avg_tf"), "postings"
     )
