@@ -42,7 +42,7 @@ from termindex.operators.tokens import (
     token_occurrences,
 )
 from termindex.sources import storage
-from termindex.sources.term_table import read_term_table, write_term_table
+from termindex.sources.term_table import read_term_table, scan_family, write_term_table
 from termindex.sources.text_sink import check_absent, write_lines
 
 
@@ -138,7 +138,7 @@ def export_job(spark: SparkSession, table: str, family: str, output: str) -> Non
     not a number. An unknown family writes an empty output.
     """
     check_absent(spark, output)
-    frequencies = cell_ops.cell_frequencies(read_term_table(spark, table), family)
+    frequencies = cell_ops.cell_frequencies(scan_family(spark, table, family), family)
     write_lines(export_lines(frequencies), output, order=[F.col("row_key"), F.col("qualifier")])
 
 

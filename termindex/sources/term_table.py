@@ -68,3 +68,13 @@ def write_term_table(cells: DataFrame, root: str) -> str:
         .parquet(path)
     )
     return path
+
+
+def scan_family(spark: SparkSession, root: str, family: str) -> DataFrame:
+    """Every current cell of one column family; the family filter prunes partitions.
+
+    Rows without cells in ``family`` yield nothing, and an unknown family
+    yields an empty frame.
+    """
+    cells = read_term_table(spark, root)
+    return cells.where(cells["family"] == family)

@@ -3,10 +3,11 @@
 Landed lines arrive as a stream of Parquet files. Re-delivered copies may
 come much later than the first delivery, so de-duplication keeps every
 (path, offset) ever seen in the checkpointed state store (no watermark can
-bound it). Word statistics are kept as a streaming aggregate: occurrences
-feed ``cf`` directly and a second de-duplication on (word, document) feeds
-``df``, so each micro-batch emits the cumulative statistics of the words it
-touched, which ``foreachBatch`` merges into a keyed snapshot table.
+bound it). Word statistics are kept as a streaming aggregate over keyed
+events: a line event feeds ``cf`` and a (word, document) event feeds ``df``,
+both filtered by one de-duplication, so each micro-batch emits the
+cumulative statistics of the words it touched, which ``foreachBatch`` merges
+into a keyed snapshot table.
 
 For large state, run with the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``).
@@ -18,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termindex.functions.numbers import two_decimals_half_even
 from termindex.functions.text import DOC_SUFFIX_CHARS, base_name, doc_name, words, without_mark
 from termindex.functions.time import hours_between, utc_day
 from termindex.operators import cells as cell_ops
@@ -63,14 +63,42 @@ def corpus_stream(lines: DataFrame, strip_chars: int = DOC_SUFFIX_CHARS) -> Data
     return kept.select(doc_name(base_name(F.col("path")), strip_chars).alias("doc"), *LINE_KEY, "text", "landed")
 
 
-def term_stat_updates(corpus: DataFrame) -> DataFrame:
-    """Cumulative ``(term, cf, df, avg_tf)`` of the words each micro-batch touched (update mode)."""
-    tokens = corpus.select("doc", F.explode(words(F.col("text"))).alias("term"))
-    occurrences = tokens.select("term", F.lit(1).alias("occurrence"), F.lit(0).alias("posting"))
-    postings = tokens.dropDuplicates(["term", "doc"]).select(
-        "term", F.lit(0).alias("occurrence"), F.lit(1).alias("posting")
+def _first_sightings(events: DataFrame) -> DataFrame:
+    """Keep each event key (kind, k1, k2) the first time it is seen in the stream."""
+    return events.dropDuplicates(["kind", "k1", "k2"])
+
+
+def term_stat_updates(lines: DataFrame, strip_chars: int = DOC_SUFFIX_CHARS) -> DataFrame:
+    """Cumulative ``(term, cf, df, avg_tf)`` of the words each micro-batch touched (update mode).
+
+    Every landed row expands into keyed events: one ``L`` event per line
+    (key path, offset; it carries the line's words) and one ``P`` event per
+    distinct (word, document) of the line. A single streaming de-duplication
+    on the event key drops re-delivered lines and postings already seen, so
+    surviving ``L`` events add to ``cf`` and surviving ``P`` events to ``df``,
+    all in one state store and one aggregate.
+    """
+    visible = visible_lines(lines)
+    doc = doc_name(base_name(F.col("path")), strip_chars)
+    line_words = words(without_mark(F.col("text"), F.col("offset")))
+    line_event = F.struct(
+        F.lit("L").alias("kind"), F.col("path").alias("k1"), F.col("offset").cast("string").alias("k2"),
+        line_words.alias("words"),
+    )
+    posting_events = F.transform(
+        F.array_distinct(line_words),
+        lambda w: F.struct(F.lit("P").alias("kind"), w.alias("k1"), doc.alias("k2"),
+                           F.array().cast("array<string>").alias("words")),
     )
-    stats = occurrences.unionByName(postings).groupBy("term").agg(
+    events = visible.select(F.explode(F.concat(F.array(line_event), posting_events)).alias("e")).select("e.*")
+    fresh = _first_sightings(events)
+    is_line = F.col("kind") == "L"
+    increments = fresh.select(
+        F.explode(F.when(is_line, F.col("words")).otherwise(F.array(F.col("k1")))).alias("term"),
+        F.when(is_line, 1).otherwise(0).alias("occurrence"),
+        F.when(is_line, 0).otherwise(1).alias("posting"),
+    )
+    stats = increments.groupBy("term").agg(
         F.sum("occurrence").cast("long").alias("cf"), F.sum("posting").cast("long").alias("df")
     )
     return stats.select("term", "cf", "df", (F.col("cf") / F.col("df")).alias("avg_tf"))
@@ -98,7 +126,7 @@ def start_corpus_load(lines: DataFrame, corpus_path: str, checkpoint: str, avail
 def start_index(lines: DataFrame, stats_root: str, checkpoint: str, available_now: bool = True,
                 strip_chars: int = DOC_SUFFIX_CHARS) -> StreamingQuery:
     """Keep ``(term, cf, df, avg_tf)`` up to date in the keyed table at ``stats_root``."""
-    updates = term_stat_updates(corpus_stream(lines, strip_chars))
+    updates = term_stat_updates(lines, strip_chars)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         keyed_table.merge_batch(batch, stats_root, ["term"], batch_id)
@@ -113,7 +141,7 @@ def start_term_table_upsert(lines: DataFrame, table: str, checkpoint: str, avail
     Every micro-batch writes a complete new snapshot of the table; replaying a
     batch writes the same cells again, so nothing is counted twice.
     """
-    updates = term_stat_updates(corpus_stream(lines, strip_chars))
+    updates = term_stat_updates(lines, strip_chars)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -123,18 +151,30 @@ def start_term_table_upsert(lines: DataFrame, table: str, checkpoint: str, avail
 
 
 def daily_volume_updates(lines: DataFrame) -> DataFrame:
-    """Cumulative ``(day, files, lines, tokens)`` of the landing days each micro-batch touched."""
-    kept = kept_lines(lines).withColumn("day", utc_day(F.col("landed")))
-    per_line = kept.select(
-        "day", F.lit(1).alias("lines"), F.size(words(F.col("text"))).alias("tokens"), F.lit(0).alias("files")
-    )
-    per_file = kept.select("day", "path").dropDuplicates(["day", "path"]).select(
-        "day", F.lit(0).alias("lines"), F.lit(0).alias("tokens"), F.lit(1).alias("files")
-    )
-    return per_line.unionByName(per_file).groupBy("day").agg(
-        F.sum("files").cast("long").alias("files"),
-        F.sum("lines").cast("long").alias("lines"),
-        F.sum("tokens").cast("long").alias("tokens"),
+    """Cumulative ``(day, files, lines, tokens)`` of the landing days each micro-batch touched.
+
+    Each landed row gives an ``L`` event (key path, offset; it carries the
+    line's word count) and an ``F`` event (key day, path). One streaming
+    de-duplication keeps the first of each, so a line counts once and a file
+    once per day.
+    """
+    visible = visible_lines(lines)
+    day = utc_day(F.col("landed"))
+    n_words = F.size(words(without_mark(F.col("text"), F.col("offset"))))
+    events = visible.select(
+        F.explode(F.array(
+            F.struct(F.lit("L").alias("kind"), F.col("path").alias("k1"), F.col("offset").cast("string").alias("k2"),
+                     day.alias("day"), n_words.alias("n_words")),
+            F.struct(F.lit("F").alias("kind"), day.cast("string").alias("k1"), F.col("path").alias("k2"),
+                     day.alias("day"), F.lit(0).alias("n_words")),
+        )).alias("e")
+    ).select("e.*")
+    fresh = _first_sightings(events)
+    is_line = F.col("kind") == "L"
+    return fresh.groupBy("day").agg(
+        F.sum(F.when(is_line, 0).otherwise(1)).cast("long").alias("files"),
+        F.sum(F.when(is_line, 1).otherwise(0)).cast("long").alias("lines"),
+        F.sum("n_words").cast("long").alias("tokens"),
     )
 
 
