@@ -88,6 +88,27 @@ def top_terms_by_df(stats: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("term", "df", "cf", F.col("rank").cast("int").alias("rank"))
 
 
+def index_record_sizes(tf: DataFrame) -> DataFrame:
+    """Per word: ``(term, df, record_bytes)``, the UTF-8 size of its index record.
+
+    A record lists every posting of its word, so its size grows with the
+    corpus; this report finds the records to watch without building them:
+    the size is summed from the postings, each ``doc:tf;``, plus the word,
+    the two TABs, the comma and the two-decimal mean.
+    """
+    posting_bytes = F.octet_length(F.col("doc")) + F.length(F.col("tf").cast("string")) + F.lit(2)
+    per_term = tf.groupBy("term").agg(
+        F.count(F.lit(1)).alias("df"),
+        F.sum("tf").alias("cf"),
+        F.sum(posting_bytes).alias("posting_bytes"),
+    )
+    mean_bytes = F.octet_length(two_decimals_half_even(F.col("cf") / F.col("df")))
+    return per_term.select(
+        "term", "df",
+        (F.octet_length("term") + F.lit(3) + mean_bytes + F.col("posting_bytes")).cast("long").alias("record_bytes"),
+    )
+
+
 def df_histogram(stats: DataFrame) -> DataFrame:
     """``(df, terms)``: how many words occur in exactly ``df`` documents."""
     return stats.groupBy("df").agg(F.count(F.lit(1)).alias("terms"))

@@ -285,6 +285,10 @@ def top_terms_by_df(spark: SparkSession, tables: str) -> DataFrame:
     return reports.top_terms_by_df(landed_term_statistics(spark, tables))
 
 
+def index_record_sizes(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.index_record_sizes(landed_term_frequency(spark, tables))
+
+
 def df_histogram(spark: SparkSession, tables: str) -> DataFrame:
     return reports.df_histogram(landed_term_statistics(spark, tables))
 

@@ -442,3 +442,11 @@ LATE_FILE_ARRIVALS = r"""
 SELECT path, modified, landed, (epoch_us(landed) - epoch_us(modified)) / 3600000000.0 AS lag_hours
 FROM corpus_files
 WHERE landed IS NOT NULL AND epoch_us(landed) - epoch_us(modified) > 24 * 3600000000"""
+
+INDEX_RECORD_SIZES = (
+    "WITH"
+    + LOADED
+    + ","
+    + INDEX
+    + "\nSELECT term, df, CAST(octet_length(encode(" + INDEX_LINE + ")) AS BIGINT) AS record_bytes FROM rendered"
+)

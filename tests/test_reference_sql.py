@@ -42,6 +42,7 @@ CHECKED = {
     "document_lengths": reference_sql.DOCUMENT_LENGTHS,
     "top_terms_by_df": reference_sql.TOP_TERMS_BY_DF,
     "df_histogram": reference_sql.DF_HISTOGRAM,
+    "index_record_sizes": reference_sql.INDEX_RECORD_SIZES,
     "document_exclusive_terms": reference_sql.DOCUMENT_EXCLUSIVE_TERMS,
     "document_merge_audit": reference_sql.DOCUMENT_MERGE_AUDIT,
     "redelivered_lines_audit": reference_sql.REDELIVERED_LINES_AUDIT,
