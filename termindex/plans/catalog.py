@@ -157,8 +157,7 @@ def index_job(spark: SparkSession, tables: str) -> DataFrame:
 def documents_index_job(spark: SparkSession, tables: str) -> DataFrame:
     run = storage.new_run_dir(spark, "documents-index")
     out = f"{run}/index"
-    jobs.check_absent(spark, out)
-    jobs.write_index(jobs.corpus_term_frequency(documents_corpus(spark, tables)), out)
+    jobs.index_records_job(documents_corpus(spark, tables), out)
     return _term_and_line(read_lines(spark, out))
 
 

@@ -121,6 +121,15 @@ def index_job(corpus: DataFrame, output: str, table: str) -> str:
     return upsert_means(spark, table, term_statistics(tf))
 
 
+def index_records_job(corpus: DataFrame, output: str) -> None:
+    """Write the ordered index records of ``corpus`` to ``output``, without a term table.
+
+    Fails before any work if ``output`` exists.
+    """
+    check_absent(corpus.sparkSession, output)
+    write_index(corpus_term_frequency(corpus), output)
+
+
 def table_rebuild_job(corpus: DataFrame, table: str) -> str:
     """Replace the term table with one ``properties:frequent`` cell per word (unrounded mean).
 
