@@ -40,14 +40,14 @@ def _norm(value):
     return value
 
 
-def same_rows(spark_rows, reference_rows) -> tuple[bool, str]:
+def same_rows(spark_rows, expected_rows) -> tuple[bool, str]:
     left = Counter(_norm(tuple(r)) for r in spark_rows)
-    right = Counter(_norm(tuple(r)) for r in reference_rows)
+    right = Counter(_norm(tuple(r)) for r in expected_rows)
     if left == right:
         return True, ""
     only_left = list((left - right).elements())[:5]
     only_right = list((right - left).elements())[:5]
     return False, (
-        f"spark rows {sum(left.values())}, reference rows {sum(right.values())}\n"
-        f"only in spark: {only_left}\nonly in reference: {only_right}"
+        f"spark rows {sum(left.values())}, expected rows {sum(right.values())}\n"
+        f"only in spark: {only_left}\nonly expected: {only_right}"
     )
