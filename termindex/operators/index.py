@@ -66,9 +66,8 @@ def index_entries_in_record_order(tf: DataFrame, partitions: int | None = None)
     larger rendered records.
     """
     keyed = tf.withColumn("record_key", record_order(F.col("term")))
-    if partitions is None:
-        partitions = int(tf.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = keyed.repartitionByRange(partitions, "record_key")
+    # Without a fixed count, adaptive execution may merge small range partitions.
+    ranged = keyed.repartitionByRange(partitions, "record_key") if partitions else keyed.repartitionByRange("record_key")
     # The word is determined by its record key, so grouping on both adds no
     # split and keeps the word without a first() aggregate.
     entries = ranged.groupBy("record_key", "term").agg(*_statistics(tf), _postings())

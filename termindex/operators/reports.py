@@ -228,8 +228,7 @@ def index_term_order(terms: DataFrame, work: str) -> DataFrame:
     count per partition is ever collected in one place.
     """
     keyed = terms.select("term", record_order(F.col("term")).alias("record_key"))
-    partitions = int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = keyed.repartitionByRange(partitions, "record_key").sortWithinPartitions("record_key")
+    ordered = keyed.repartitionByRange("record_key").sortWithinPartitions("record_key")
     numbered = ordered.select(
         "term", "record_key", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("mid")
     )

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation. 0.005 keeps a 2% bound more than
-# four standard deviations away, with 2^16 registers per sketch.
-VOCABULARY_RSD = 0.005
+# HyperLogLog++ relative standard deviation. 0.007 gives 2^15 registers and a
+# standard error near 0.57%, so a 2% bound lies about 3.5 standard errors away;
+# 2^16 registers would double the cost of every partial sketch.
+VOCABULARY_RSD = 0.007
 
 # Greenwald-Khanna accuracy: the rank error is at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000

@@ -15,6 +15,8 @@ For large state, run with the RocksDB state store provider
 
 from __future__ import annotations
 
+import contextlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -104,14 +106,35 @@ def term_stat_updates(lines: DataFrame, strip_chars: int = DOC_SUFFIX_CHARS) ->
     return stats.select("term", "cf", "df", (F.col("cf") / F.col("df")).alias("avg_tf"))
 
 
-def _start(df: DataFrame, checkpoint: str, mode: str, available_now: bool, sink) -> StreamingQuery:
+@contextlib.contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None):
+    """Temporarily set the shuffle partition count, which fixes a new stream's state partitions."""
+    if not partitions:
+        yield
+        return
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _start(df: DataFrame, checkpoint: str, mode: str, available_now: bool, sink,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a stream. ``state_partitions`` sets how many partitions its state
+    is split into when the stream is first started; a restart keeps the count
+    recorded in the checkpoint."""
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return sink(writer)
+    with _shuffle_partitions(df.sparkSession, state_partitions):
+        return sink(writer)
 
 
 def start_corpus_load(lines: DataFrame, corpus_path: str, checkpoint: str, available_now: bool = True,
-                      strip_chars: int = DOC_SUFFIX_CHARS) -> StreamingQuery:
+    state_partitions: int | None = None,
+    strip_chars: int = DOC_SUFFIX_CHARS,
+) -> StreamingQuery:
     """Append each newly landed line, once, to the corpus table at ``corpus_path``.
 
     The file sink commits each micro-batch atomically through its metadata
@@ -120,22 +143,26 @@ def start_corpus_load(lines: DataFrame, corpus_path: str, checkpoint: str, avail
     """
     corpus = corpus_stream(lines, strip_chars)
     return _start(corpus, checkpoint, "append", available_now,
-                  lambda w: w.format("parquet").start(corpus_path))
+                  lambda w: w.format("parquet").start(corpus_path), state_partitions=state_partitions)
 
 
 def start_index(lines: DataFrame, stats_root: str, checkpoint: str, available_now: bool = True,
-                strip_chars: int = DOC_SUFFIX_CHARS) -> StreamingQuery:
+    state_partitions: int | None = None,
+    strip_chars: int = DOC_SUFFIX_CHARS,
+) -> StreamingQuery:
     """Keep ``(term, cf, df, avg_tf)`` up to date in the keyed table at ``stats_root``."""
     updates = term_stat_updates(lines, strip_chars)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         keyed_table.merge_batch(batch, stats_root, ["term"], batch_id)
 
-    return _start(updates, checkpoint, "update", available_now, lambda w: w.foreachBatch(merge).start())
+    return _start(updates, checkpoint, "update", available_now, lambda w: w.foreachBatch(merge).start(), state_partitions=state_partitions)
 
 
 def start_term_table_upsert(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                            strip_chars: int = DOC_SUFFIX_CHARS) -> StreamingQuery:
+    state_partitions: int | None = None,
+    strip_chars: int = DOC_SUFFIX_CHARS,
+) -> StreamingQuery:
     """Upsert each touched word's two-decimal mean, from cumulative counts, into the term table.
 
     Every micro-batch writes a complete new snapshot of the table; replaying a
@@ -147,7 +174,7 @@ def start_term_table_upsert(lines: DataFrame, table: str, checkpoint: str, avail
         spark = batch.sparkSession
         write_term_table(cell_ops.upsert_means(read_term_table(spark, table), batch), table)
 
-    return _start(updates, checkpoint, "update", available_now, lambda w: w.foreachBatch(upsert).start())
+    return _start(updates, checkpoint, "update", available_now, lambda w: w.foreachBatch(upsert).start(), state_partitions=state_partitions)
 
 
 def daily_volume_updates(lines: DataFrame) -> DataFrame:
@@ -178,7 +205,8 @@ def daily_volume_updates(lines: DataFrame) -> DataFrame:
     )
 
 
-def start_daily_landing_volume(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_daily_landing_volume(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True,
+    state_partitions: int | None = None) -> StreamingQuery:
     """Keep per-day landed files, lines and words in the keyed table at ``root``.
 
     A late line updates the day it landed on, never a new one.
@@ -187,7 +215,7 @@ def start_daily_landing_volume(lines: DataFrame, root: str, checkpoint: str, ava
         keyed_table.merge_batch(batch, root, ["day"], batch_id)
 
     return _start(daily_volume_updates(lines), checkpoint, "update", available_now,
-                  lambda w: w.foreachBatch(merge).start())
+                  lambda w: w.foreachBatch(merge).start(), state_partitions=state_partitions)
 
 
 def first_day_updates(lines: DataFrame) -> DataFrame:
@@ -197,7 +225,8 @@ def first_day_updates(lines: DataFrame) -> DataFrame:
     return tokens.groupBy("term").agg(F.min("day").alias("first_day"))
 
 
-def start_first_days(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_first_days(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True,
+    state_partitions: int | None = None) -> StreamingQuery:
     """Keep each word's first landing day in the keyed table at ``root``.
 
     A late line can move a word to an earlier day; the per-word minimum is
@@ -207,7 +236,7 @@ def start_first_days(lines: DataFrame, root: str, checkpoint: str, available_now
         keyed_table.merge_batch(batch, root, ["term"], batch_id)
 
     return _start(first_day_updates(lines), checkpoint, "update", available_now,
-                  lambda w: w.foreachBatch(merge).start())
+                  lambda w: w.foreachBatch(merge).start(), state_partitions=state_partitions)
 
 
 def late_arrivals(files: DataFrame, threshold_hours: float = 24.0) -> DataFrame:
@@ -218,9 +247,10 @@ def late_arrivals(files: DataFrame, threshold_hours: float = 24.0) -> DataFrame:
     )
 
 
-def start_late_file_arrivals(files: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_late_file_arrivals(files: DataFrame, out: str, checkpoint: str, available_now: bool = True,
+    state_partitions: int | None = None) -> StreamingQuery:
     return _start(late_arrivals(files), checkpoint, "append", available_now,
-                  lambda w: w.format("parquet").start(out))
+                  lambda w: w.format("parquet").start(out), state_partitions=state_partitions)
 
 
 def hourly_term_counts(lines: DataFrame, watermark: str = "1 hour") -> DataFrame:
@@ -239,6 +269,7 @@ def hourly_term_counts(lines: DataFrame, watermark: str = "1 hour") -> DataFrame
     return counts.select(F.col("hour.start").alias("hour"), "term", "occurrences")
 
 
-def start_hourly_term_counts(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_hourly_term_counts(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True,
+    state_partitions: int | None = None) -> StreamingQuery:
     return _start(hourly_term_counts(lines), checkpoint, "append", available_now,
-                  lambda w: w.format("parquet").start(out))
+                  lambda w: w.format("parquet").start(out), state_partitions=state_partitions)

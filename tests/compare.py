@@ -28,9 +28,8 @@ def _norm(value):
             return "nan"
         return float(f"{value:.12g}")
     if isinstance(value, datetime.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-        return value
+        # Spark returns naive local times, DuckDB aware ones; compare both in UTC.
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
