@@ -31,23 +31,26 @@ def visible_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_hidden(base_name(F.col("path"))))
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
+def distinct_lines(lines: DataFrame, with_landed: bool = True) -> DataFrame:
     """One row per (path, offset) of visible files, byte-order mark removed.
 
-    Columns ``path, offset, text, landed``; null text stays null.
+    Columns ``path, offset, text`` and, with ``with_landed``, ``landed``;
+    null text stays null.
     """
     # Rows equal in (path, offset) are identical copies, so a distinct over the
-    # whole row keeps one per line; it runs as a hash aggregate, where keeping
-    # the first text per (path, offset) would need a sort of the whole corpus.
-    kept = visible_lines(lines).select(*LINE_KEY, "text", "landed").distinct()
+    # row keeps one per line; it runs as a hash aggregate, where keeping the
+    # first text per (path, offset) would need a sort of the whole corpus.
+    # Leaving out ``landed`` when it is not needed keeps it out of the shuffle.
+    extra = ["landed"] if with_landed else []
+    kept = visible_lines(lines).select(*LINE_KEY, "text", *extra).distinct()
     return kept.select(
         *LINE_KEY,
         without_mark(F.col("text"), F.col("offset")).alias("text"),
-        "landed",
+        *extra,
     )
 
 
-def load_corpus(lines: DataFrame, strip_chars: int = DOC_SUFFIX_CHARS) -> DataFrame:
+def load_corpus(lines: DataFrame, strip_chars: int = DOC_SUFFIX_CHARS, with_landed: bool = True) -> DataFrame:
     """The clean corpus ``(doc, path, offset, text, landed)``, one row per kept line.
 
     ``doc`` is the file's base name minus its last ``strip_chars`` characters
@@ -55,12 +58,12 @@ def load_corpus(lines: DataFrame, strip_chars: int = DOC_SUFFIX_CHARS) -> DataFr
     ``strip_chars=0`` it is the whole base name. A visible file whose name is
     not longer than the suffix fails the job.
     """
-    kept = distinct_lines(lines)
+    kept = distinct_lines(lines, with_landed)
     return kept.select(
         doc_name(base_name(F.col("path")), strip_chars).alias("doc"),
         *LINE_KEY,
         "text",
-        "landed",
+        *(["landed"] if with_landed else []),
     )
 
 

@@ -112,7 +112,7 @@ def doc_names(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def token_occurrences(spark: SparkSession, tables: str) -> DataFrame:
-    kept = corpus_ops.distinct_lines(landed_lines(spark, tables))
+    kept = corpus_ops.distinct_lines(landed_lines(spark, tables), with_landed=False)
     return token_ops.token_occurrences(kept, keep=("path", "offset"))
 
 
@@ -253,7 +253,7 @@ def rebuild_then_export(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stale_term_cells(spark: SparkSession, tables: str) -> DataFrame:
-    kept = corpus_ops.distinct_lines(landed_lines(spark, tables))
+    kept = corpus_ops.distinct_lines(landed_lines(spark, tables), with_landed=False)
     terms = token_ops.token_occurrences(kept, keep=()).distinct()
     return reports.stale_term_cells(current_term_cells(spark, tables), terms)
 
@@ -266,7 +266,7 @@ def term_table_drift(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _loaded(spark: SparkSession, tables: str) -> DataFrame:
-    return corpus_ops.load_corpus(landed_lines(spark, tables), DOC_SUFFIX_CHARS)
+    return corpus_ops.load_corpus(landed_lines(spark, tables), DOC_SUFFIX_CHARS, with_landed=False)
 
 
 def corpus_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -315,13 +315,13 @@ def rounding_mode_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def index_term_order(spark: SparkSession, tables: str) -> DataFrame:
-    kept = corpus_ops.distinct_lines(landed_lines(spark, tables))
+    kept = corpus_ops.distinct_lines(landed_lines(spark, tables), with_landed=False)
     terms = token_ops.token_occurrences(kept, keep=()).distinct()
     return reports.index_term_order(terms, storage.new_run_dir(spark, "term-order"))
 
 
 def stop_list_effect(spark: SparkSession, tables: str) -> DataFrame:
-    kept = corpus_ops.distinct_lines(landed_lines(spark, tables))
+    kept = corpus_ops.distinct_lines(landed_lines(spark, tables), with_landed=False)
     counts = token_ops.token_occurrences(kept, keep=()).groupBy("term").agg(F.count(F.lit(1)).alias("cf"))
     stops = read_stop_terms(spark, table_path(tables, "stop_terms"))
     return reports.stop_list_effect(stops, counts)
@@ -331,7 +331,7 @@ def stop_list_effect(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, tables: str) -> DataFrame:
-    kept = corpus_ops.distinct_lines(landed_lines(spark, tables))
+    kept = corpus_ops.distinct_lines(landed_lines(spark, tables), with_landed=False)
     return sketches.approx_vocabulary_size(token_ops.token_occurrences(kept, keep=()))
 
 

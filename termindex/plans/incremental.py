@@ -39,7 +39,7 @@ def index_before(lines: DataFrame, cutoff: datetime.datetime, state: str, strip_
     if storage.exists(spark, f"{state}/_SUCCESS"):
         return spark.read.parquet(state)
     early = lines.where(F.col("landed") < F.lit(cutoff))
-    tf = term_frequency(token_occurrences(load_corpus(early, strip_chars)))
+    tf = term_frequency(token_occurrences(load_corpus(early, strip_chars, with_landed=False)))
     return storage.stage(tf, state)
 
 
@@ -53,7 +53,7 @@ def index_after(lines: DataFrame, cutoff: datetime.datetime, state: str, merged:
     spark = lines.sparkSession
     saved = spark.read.parquet(state)
     late = lines.where(F.col("landed") >= F.lit(cutoff))
-    fresh = term_frequency(token_occurrences(load_corpus(late, strip_chars)))
+    fresh = term_frequency(token_occurrences(load_corpus(late, strip_chars, with_landed=False)))
     if storage.exists(spark, f"{merged}/_SUCCESS"):
         total = spark.read.parquet(merged)
     else:

@@ -48,7 +48,7 @@ from termindex.sources.text_sink import check_absent, write_lines
 
 def corpus_from_lines(lines: DataFrame, strip_chars: int = DOC_SUFFIX_CHARS) -> DataFrame:
     """``(doc, text)`` from landed lines: copies and hidden files dropped, documents named."""
-    return load_corpus(lines, strip_chars).select("doc", "text")
+    return load_corpus(lines, strip_chars, with_landed=False).select("doc", "text")
 
 
 def corpus_from_text_files(files: DataFrame, strip_chars: int = DOC_SUFFIX_CHARS) -> DataFrame:
