@@ -20,7 +20,8 @@ from termindex.operators import corpus as corpus_ops
 from termindex.operators import index as index_ops
 from termindex.operators import reports, sketches
 from termindex.operators import tokens as token_ops
-from termindex.operators.render import REPORT_RECORD_END, export_lines, postings_text
+from termindex.operators import render
+from termindex.operators.render import REPORT_RECORD_END, postings_text
 from termindex.plans import incremental, jobs
 from termindex.sources import storage
 from termindex.sources.tables import (
@@ -198,7 +199,7 @@ def _export(spark: SparkSession, tables: str, family: str) -> DataFrame:
     run = storage.new_run_dir(spark, "export-job")
     table = _imported_table(spark, tables, run)
     jobs.export_job(spark, table, family, f"{run}/export")
-    return export_lines(cell_ops.cell_frequencies(read_term_table(spark, table), family))
+    return render.export_lines(cell_ops.cell_frequencies(read_term_table(spark, table), family))
 
 
 def export_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -240,7 +241,7 @@ def index_then_export(spark: SparkSession, tables: str) -> DataFrame:
     table = _imported_table(spark, tables, run)
     jobs.upsert_means(spark, table, landed_term_statistics(spark, tables))
     jobs.export_job(spark, table, "value", f"{run}/export")
-    return export_lines(cell_ops.cell_frequencies(read_term_table(spark, table), "value"))
+    return render.export_lines(cell_ops.cell_frequencies(read_term_table(spark, table), "value"))
 
 
 def rebuild_then_export(spark: SparkSession, tables: str) -> DataFrame:
@@ -249,7 +250,7 @@ def rebuild_then_export(spark: SparkSession, tables: str) -> DataFrame:
     table = _imported_table(spark, tables, run)
     jobs.table_rebuild_job(index_corpus(spark, tables), table)
     jobs.export_job(spark, table, "properties", f"{run}/export")
-    return export_lines(cell_ops.cell_frequencies(read_term_table(spark, table), "properties"))
+    return render.export_lines(cell_ops.cell_frequencies(read_term_table(spark, table), "properties"))
 
 
 def stale_term_cells(spark: SparkSession, tables: str) -> DataFrame:
@@ -370,3 +371,52 @@ def replay_daily_upserts(spark: SparkSession, tables: str) -> DataFrame:
     table = _imported_table(spark, tables, run)
     incremental.replay_daily_upserts(landed_lines(spark, tables), table, f"{run}/replay")
     return _table_rows(spark, table)
+
+
+# -- single steps of the index, each over the whole landed corpus ------------
+
+
+def collection_frequency(spark: SparkSession, tables: str) -> DataFrame:
+    """``(term, cf)``: total occurrences of each word."""
+    return landed_term_statistics(spark, tables).select("term", "cf")
+
+
+def document_frequency(spark: SparkSession, tables: str) -> DataFrame:
+    """``(term, df)``: documents containing each word."""
+    return landed_term_statistics(spark, tables).select("term", "df")
+
+
+def average_frequency(spark: SparkSession, tables: str) -> DataFrame:
+    """``(term, avg_tf)``: mean occurrences per containing document."""
+    return landed_term_statistics(spark, tables).select("term", "avg_tf")
+
+
+def _kept_occurrences(spark: SparkSession, tables: str) -> DataFrame:
+    kept = corpus_ops.distinct_lines(landed_lines(spark, tables), with_landed=False)
+    return token_ops.token_occurrences(kept, keep=("path", "offset"))
+
+
+def drop_ascii_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """Word occurrences ``(path, offset, term)`` left after dropping ASCII-led words."""
+    return token_ops.drop_ascii_led(_kept_occurrences(spark, tables))
+
+
+def drop_stop_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """Word occurrences ``(path, offset, term)`` left after dropping the 29 built-in kana."""
+    return token_ops.drop_stop_terms(_kept_occurrences(spark, tables))
+
+
+def index_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """``(term, line)``: the index records of the landed corpus, rendered but not written."""
+    return render.index_lines(index_ops.index_entries(landed_term_frequency(spark, tables)))
+
+
+def report_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """``(term, line)``: the report records of the landed corpus, rendered but not written."""
+    tf = jobs.filtered_term_frequency(report_corpus(spark, tables))
+    return render.report_lines(index_ops.index_entries(tf))
+
+
+def export_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """``(row_key, qualifier, line)``: export records of family 'value' of the current cells, not written."""
+    return render.export_lines(cell_ops.cell_frequencies(current_term_cells(spark, tables), "value"))

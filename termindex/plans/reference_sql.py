@@ -450,3 +450,19 @@ INDEX_RECORD_SIZES = (
     + INDEX
     + "\nSELECT term, df, CAST(octet_length(encode(" + INDEX_LINE + ")) AS BIGINT) AS record_bytes FROM rendered"
 )
+
+COLLECTION_FREQUENCY = "WITH" + LOADED + "," + INDEX + "\nSELECT term, cf FROM stats"
+
+DOCUMENT_FREQUENCY = "WITH" + LOADED + "," + INDEX + "\nSELECT term, df FROM stats"
+
+AVERAGE_FREQUENCY = "WITH" + LOADED + "," + INDEX + "\nSELECT term, avg_tf FROM stats"
+
+DROP_ASCII_TERMS = "WITH" + LOADED + '\nSELECT path, "offset", term FROM tokens WHERE' + REPORT_TOKEN_FILTER
+
+DROP_STOP_TERMS = "WITH" + LOADED + '\nSELECT path, "offset", term FROM tokens WHERE term NOT IN ' + KANA_STOP_LIST
+
+INDEX_LINES = INDEX_JOB
+
+REPORT_LINES = REPORT_JOB
+
+EXPORT_LINES = EXPORT_JOB

@@ -53,6 +53,14 @@ CHECKED = {
     "stale_term_cells": reference_sql.STALE_TERM_CELLS,
     "term_table_drift": reference_sql.TERM_TABLE_DRIFT,
     "replay_daily_upserts": reference_sql.REPLAY_DAILY_UPSERTS,
+    "collection_frequency": reference_sql.COLLECTION_FREQUENCY,
+    "document_frequency": reference_sql.DOCUMENT_FREQUENCY,
+    "average_frequency": reference_sql.AVERAGE_FREQUENCY,
+    "drop_ascii_terms": reference_sql.DROP_ASCII_TERMS,
+    "drop_stop_terms": reference_sql.DROP_STOP_TERMS,
+    "index_lines": reference_sql.INDEX_LINES,
+    "report_lines": reference_sql.REPORT_LINES,
+    "export_lines": reference_sql.EXPORT_LINES,
 }
 
 
