@@ -49,21 +49,11 @@ def write_marker(spark: SparkSession, path: str, content: str = "") -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs_path(spark, path)
-    if not fs.exists(hpath):
+    """The text of a small marker file, or None when it does not exist."""
+    if not exists(spark, path):
         return None
-    stream = fs.open(hpath)
-    try:
-        chunks = []
-        buffer = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, 4096)
-        while True:
-            n = stream.read(buffer)
-            if n <= 0:
-                break
-            chunks.append(bytes(buffer[:n]))
-        return b"".join(chunks).decode("utf-8")
-    finally:
-        stream.close()
+    rows = spark.read.text(path, wholetext=True).collect()
+    return rows[0][0] if rows else ""
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
