@@ -43,3 +43,20 @@ def test_replay_resumes_after_last_completed_day(spark, data_dir, scratch):
     assert current_snapshot(spark, table) == last
     after = sorted(tuple(r) for r in read_term_table(spark, table).select("row_key", "family", "qualifier", "value").collect())
     assert after == before
+
+
+def test_incremental_runs_repeat_to_the_same_result(spark, data_dir, scratch):
+    import datetime
+
+    from termindex.plans import catalog, incremental
+
+    tables = os.path.join(data_dir, "sf0.001")
+    lines = catalog.landed_lines(spark, tables)
+    cutoff = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc)
+    state, merged = os.path.join(scratch, "run_one"), os.path.join(scratch, "merged")
+    incremental.index_before(lines, cutoff, state)
+    incremental.index_before(lines, cutoff, state)
+    first = sorted(tuple(r) for r in incremental.index_after(lines, cutoff, state, merged).collect())
+    again = sorted(tuple(r) for r in incremental.index_after(lines, cutoff, state, merged).collect())
+    full = sorted(tuple(r) for r in catalog.term_statistics(spark, tables).collect())
+    assert first == again == full
