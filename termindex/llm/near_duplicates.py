@@ -11,8 +11,9 @@
 
 Members of a band bucket are compared with the bucket's lowest and highest
 document first. Only buckets that this leaves in several components are
-compared further, and only across components, so a large group of copies costs
-a few comparisons per document.
+compared further, and only across components. They are dealt out in chunks of
+CHUNK members, each task compares two chunks, and only links come out, never
+candidate pairs.
 """
 
 from __future__ import annotations
@@ -32,7 +33,9 @@ from termindex.sources.storage import new_run_dir, stage
 BANDS, ROWS = 32, 6
 #: Signature positions compared before each pruning decision.
 BATCH = 32
-MISS = 1e-7
+MISS = 1e-6
+#: Members of a bucket that a task compares with as many others.
+CHUNK = 512
 
 _HASHES = BANDS * ROWS
 _SEEDS = mix(np.arange(1, 2 * _HASHES + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, _HASHES)
@@ -105,35 +108,98 @@ def least_matches(compared: int, threshold: float, miss: float) -> int:
     return compared
 
 
-def _verify(percent: int, size: int):
-    needed = [(end, least_matches(end, percent / 100, MISS)) for end in range(BATCH, _HASHES + 1, BATCH)]
+def _signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, _HASHES)
 
-    def signatures(column: pa.Array) -> np.ndarray:
-        return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, _HASHES)
 
+class _Rule:
+    """Decides whether two documents are linked."""
+
+    def __init__(self, percent: int, size: int) -> None:
+        self.percent, self.size = percent, size
+        self.needed = [(end, least_matches(end, percent / 100, MISS)) for end in range(BATCH, _HASHES + 1, BATCH)]
+
+    def survivors(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rows whose signatures in ``left`` and ``right`` may belong to linked documents, most alike first."""
+        alive, matches = np.arange(len(right)), 0
+        for end, least in self.needed:
+            matches = matches + (left[alive, end - BATCH : end] == right[alive, end - BATCH : end]).sum(1)
+            alive, matches = alive[matches >= least], matches[matches >= least]
+        return alive[np.argsort(-matches, kind="stable")]
+
+    def sets(self, texts: pa.Array) -> list[np.ndarray]:
+        return [s for _, _, words in sliced_words(texts, LOWER) for s in shingle_sets(words, self.size)]
+
+    def linked(self, a: np.ndarray, b: np.ndarray) -> bool:
+        if 100 * min(len(a), len(b)) < self.percent * max(len(a), len(b)):
+            return False
+        both = np.intersect1d(a, b, assume_unique=True).size
+        return 100 * both >= self.percent * (len(a) + len(b) - both)
+
+
+def _verify_pairs(rule: _Rule):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            left, right = signatures(batch["signature_a"]), signatures(batch["signature_b"])
-            alive, matches = np.arange(batch.num_rows), 0
-            for end, least in needed:
-                matches = matches + (left[alive, end - BATCH : end] == right[alive, end - BATCH : end]).sum(1)
-                alive, matches = alive[matches >= least], matches[matches >= least]
-            rows = batch.take(pa.array(alive))
+            rows = batch.take(pa.array(rule.survivors(_signatures(batch["signature_a"]), _signatures(batch["signature_b"]))))
             texts = pa.chunked_array([rows["text_a"], rows["text_b"]]).combine_chunks().dictionary_encode()
-            codes = texts.indices.to_numpy()
-            sets = [s for _, _, words in sliced_words(texts.dictionary, LOWER) for s in shingle_sets(words, size)]
-            linked = []
-            for k in range(len(alive)):
-                a, b = sets[codes[k]], sets[codes[k + len(alive)]]
-                both = np.intersect1d(a, b, assume_unique=True).size
-                linked.append(100 * both >= percent * (len(a) + len(b) - both))
+            codes, sets = texts.indices.to_numpy(), rule.sets(texts.dictionary)
+            linked = [rule.linked(sets[a], sets[b]) for a, b in zip(codes[: rows.num_rows], codes[rows.num_rows :])]
             yield rows.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return run
 
 
+def _groups(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.Table]:
+    """Runs of rows that agree in ``names``, from rows sorted by them."""
+    held, last = [], None
+    for batch in batches:
+        keys = list(zip(*(batch[n].to_pylist() for n in names)))
+        cuts = [0, *(k for k in range(1, len(keys)) if keys[k] != keys[k - 1]), len(keys)]
+        for low, high in zip(cuts, cuts[1:]):
+            if low < high:
+                if held and keys[low] != last:
+                    yield pa.Table.from_batches(held)
+                    held = []
+                held.append(batch.slice(low, high - low))
+                last = keys[low]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _group_links(group: pa.Table, rule: _Rule) -> Iterator[tuple[int, int]]:
+    """Links that join the components of one or two chunks of a bucket."""
+    ids, chunk, part = (group[n].to_numpy() for n in ("doc_id", "chunk", "component"))
+    part, signatures = part.copy(), _signatures(group["signature"])
+    bands = group["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    band = int((bands[0] == group["key"][0].as_py()).argmax())
+    across = chunk.min() < chunk.max()
+    sets: dict[int, np.ndarray] = {}
+    for u in range(len(ids)):
+        others = u + 1 + np.flatnonzero((part[u + 1 :] != part[u]) & ((chunk[u + 1 :] != chunk[u]) | (not across)))
+        if not len(others):
+            continue
+        others = others[rule.survivors(np.broadcast_to(signatures[u], (len(others), _HASHES)), signatures[others])]
+        # Two documents that share several buckets are compared in the first.
+        others = others[~(bands[others, :band] == bands[u, :band]).any(1)]
+        for v in others:
+            if part[v] != part[u]:
+                for k in (u, int(v)):
+                    if k not in sets:
+                        sets[k] = rule.sets(group["text"].slice(k, 1).combine_chunks())[0]
+                if rule.linked(sets[u], sets[int(v)]):
+                    yield int(ids[u]), int(ids[v])
+                    part[part == part[v]] = part[u]
+
+
+def _verify_buckets(rule: _Rule):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches, ["key", "low_chunk", "high_chunk"]):
+            links = np.array(list(_group_links(group, rule)), np.int64).reshape(-1, 2)
+            yield pa.record_batch([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+
+    return run
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """Link documents whose word-shingle sets have a similarity of ``percent`` or more.
 
@@ -166,30 +232,33 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     pairs = stage(pairs.toDF("a", "b").distinct(), f"{folder}/pairs")
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    involved = known.select("doc_id", "n_shingles", "signature").join(involved, "doc_id")
+    involved = known.select("doc_id", "n_shingles", "signature", "bands").join(involved, "doc_id")
     involved = stage(involved.join(docs, "doc_id"), f"{folder}/involved")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(involved.select(*(F.col(c).alias(f"{c}_{side}") for c in involved.columns)), F.col(side) == F.col(f"doc_id_{side}"))
-        close = f"100 * least(n_shingles_a, n_shingles_b) >= {percent} * greatest(n_shingles_a, n_shingles_b)"
-        pairs = pairs.where(close).select("a", "b", "signature_a", "signature_b", "text_a", "text_b")
-        return pairs.mapInArrow(_verify(percent, shingle_words), "a long, b long")
-
-    links = stage(confirmed(pairs), f"{folder}/links")
+    rule = _Rule(percent, shingle_words)
+    for side in ("a", "b"):
+        pairs = pairs.join(involved.select(*(F.col(c).alias(f"{c}_{side}") for c in involved.columns)), F.col(side) == F.col(f"doc_id_{side}"))
+    pairs = pairs.where(f"100 * least(n_shingles_a, n_shingles_b) >= {percent} * greatest(n_shingles_a, n_shingles_b)")
+    pairs = pairs.select("a", "b", "signature_a", "signature_b", "text_a", "text_b")
+    links = stage(pairs.mapInArrow(_verify_pairs(rule), "a long, b long"), f"{folder}/links")
     reached = connected_components(links)
 
-    open_members = (
+    parts = (
         members.where("size > 3")
         .join(reached, F.col("doc_id") == F.col("node"), "left")
-        .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        .select("key", "size", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     )
-    mixed = open_members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    open_members = stage(open_members.join(mixed.select("key"), "key"), f"{folder}/open")
-    if not open_members.isEmpty():
-        left, right = open_members.toDF("key", "a", "part_a"), open_members.toDF("key", "b", "part_b")
-        rest = left.join(right, "key").where("a < b and part_a <> part_b").select("a", "b").distinct()
-        more = stage(confirmed(rest.join(pairs, ["a", "b"], "left_anti")), f"{folder}/more-links")
+    mixed = parts.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    parts = stage(parts.join(mixed.select("key"), "key"), f"{folder}/parts")
+    if not parts.isEmpty():
+        chunks = F.ceil(F.col("size") / CHUNK)
+        parts = parts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), chunks))
+        parts = parts.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
+        parts = parts.withColumns({"low_chunk": F.least("chunk", "other"), "high_chunk": F.greatest("chunk", "other")})
+        parts = parts.join(involved.select("doc_id", "signature", "bands", "text"), "doc_id")
+        order = ["key", "low_chunk", "high_chunk"]
+        parts = parts.select(*order, "chunk", "doc_id", "component", "signature", "bands", "text").repartition(*order).sortWithinPartitions(*order)
+        more = stage(parts.mapInArrow(_verify_buckets(rule), "a long, b long"), f"{folder}/more-links")
         if not more.isEmpty():
             reached = connected_components(links.union(more))
 
