@@ -47,8 +47,6 @@ KNOWN_WORDS = 700_000
 DIRECTORY_MAGIC, SEEK_MAGIC, SEEK_END = 0x184D2A5D, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 
-_BLANK_RUN = re.compile(r"\s\s")
-
 
 def file_system(path: str) -> tuple[pa.fs.FileSystem, str]:
     """The pyarrow file system of a Hadoop path, and the path within it."""
@@ -80,6 +78,7 @@ class Encoder:
         self.letters = _byte_letters()
         self.marks = {mark: self._ids([mark])[0] for mark in ".,;:!?"}
         self.known: dict[str, bytes] = {}
+        self.openings: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, self.dtype).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -87,7 +86,8 @@ class Encoder:
     def _word(self, word: str) -> bytes:
         """Ids of a space and a word of letters, which the split pattern keeps as one piece."""
         piece = f" {word}".encode().decode("latin-1").translate(self.letters)
-        return np.array([token.id for token in self.tokenizer.model.tokenize(piece)], self.dtype).tobytes()
+        ids = [token.id for token in self.tokenizer.model.tokenize(piece)]
+        return struct.pack(f"<{len(ids)}{'H' if self.dtype.itemsize == 2 else 'I'}", *ids)
 
     def _learn(self, words: set[str]) -> None:
         known, others = self.known, []
@@ -104,15 +104,20 @@ class Encoder:
         known.update(zip(others, self._ids([f" {word}" for word in others])))
 
     def encode(self, text: str) -> bytes:
-        if _BLANK_RUN.search(text):
-            return self._ids([text])[0]
         first, *rest = text.split(" ")
         new = {word for word in rest if word not in self.known}
+        # Words next to a run of blanks are never learned, so they always turn up here.
+        if first[-1:].isspace() or any(not word or word[0].isspace() or word[-1].isspace() for word in new):
+            return self._ids([text])[0]
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known, new = {}, set(rest)
         if new:
             self._learn(new)
-        return self._ids([first])[0] + b"".join([self.known[word] for word in rest])
+        if first not in self.openings:
+            if len(self.openings) > KNOWN_WORDS // 10:
+                self.openings = {}
+            self.openings[first] = self._ids([first])[0]
+        return self.openings[first] + b"".join([self.known[word] for word in rest])
 
 
 @lru_cache(maxsize=1)
