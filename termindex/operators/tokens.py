@@ -15,10 +15,6 @@ DEFAULT_STOP_TERMS = (
     "ァ", "は", "ね", "ぬ", "に", "な", "つ", "ち", "そ", "せ", "ず", "し", "ぃ", "ぁ",
 )
 
-# A stop list up to this many entries is applied as an in-memory set inside
-# the scan's generated code; a longer one is applied with a shuffled anti-join.
-INLINE_STOP_LIST_LIMIT = 100_000
-
 
 def token_occurrences(corpus: DataFrame, keep: Iterable[str] = ("doc",)) -> DataFrame:
     """One row per word occurrence: the ``keep`` columns plus ``term``.
@@ -36,19 +32,16 @@ def drop_ascii_led(tokens: DataFrame) -> DataFrame:
 
 
 def drop_stop_terms(tokens: DataFrame, stop_terms: Iterable[str] | DataFrame = DEFAULT_STOP_TERMS) -> DataFrame:
-    """Drop words exactly equal to a stop term.
+    """Drop rows whose ``term`` is exactly equal to a stop term.
 
-    ``stop_terms`` is a sequence of strings or a one-column DataFrame of them.
-    A DataFrame list is inlined as a set when it is small (its size is
-    checked first) and anti-joined otherwise.
+    ``stop_terms`` is a short sequence of strings or a one-column DataFrame,
+    which is anti-joined; nulls and repeats in it do not matter. Drop words
+    from counts rather than from occurrences, so that a frequent stop word is a
+    few rows by the time of the join.
     """
     if isinstance(stop_terms, DataFrame):
         column = stop_terms.columns[0]
-        listed = stop_terms.where(F.col(column).isNotNull()).select(F.col(column).alias("term")).distinct()
-        head = [row[0] for row in listed.limit(INLINE_STOP_LIST_LIMIT + 1).collect()]
-        if len(head) > INLINE_STOP_LIST_LIMIT:
-            return tokens.join(listed, "term", "left_anti")
-        stop_terms = head
+        return tokens.join(stop_terms.select(F.col(column).alias("term")), "term", "left_anti")
     terms = list(stop_terms)
     if not terms:
         return tokens

@@ -57,20 +57,13 @@ def corpus_from_text_files(files: DataFrame, strip_chars: int = DOC_SUFFIX_CHARS
 
 
 def spread(corpus: DataFrame) -> DataFrame:
-    """Spread a ``(doc, text)`` corpus read as fewer partitions than the cluster has cores.
-
-    A single large Parquet row group or an unsplittable compressed file is
-    read by one task. Hash-partitioning on the whole row lets every core
-    tokenize; only exact duplicate rows land together, and a hash exchange
-    is deterministic under task retries (a round-robin one would need an
-    extra sort). Inputs that are already split are left alone, so big inputs
-    pay no shuffle.
+    """Spread a ``(doc, text)`` corpus over the cluster by document.
+
+    A large Parquet row group or an unsplittable file is read by one task; this
+    lets every core tokenize. Counting words by document then needs no further
+    shuffle.
     """
-    spark = corpus.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if corpus.rdd.getNumPartitions() < cores:
-        return corpus.repartition(cores, "doc", "text")
-    return corpus
+    return corpus.repartition("doc")
 
 
 def corpus_term_frequency(corpus: DataFrame) -> DataFrame:
@@ -80,8 +73,7 @@ def corpus_term_frequency(corpus: DataFrame) -> DataFrame:
 
 def filtered_term_frequency(corpus: DataFrame, stop_terms: Iterable[str] | DataFrame = DEFAULT_STOP_TERMS) -> DataFrame:
     """``(term, doc, tf)`` after the report job's filters (ASCII-led words, stop words)."""
-    tokens = drop_stop_terms(drop_ascii_led(token_occurrences(corpus)), stop_terms)
-    return term_frequency(tokens)
+    return drop_stop_terms(term_frequency(drop_ascii_led(token_occurrences(corpus))), stop_terms)
 
 
 def write_index(tf: DataFrame, output: str) -> None:

@@ -121,8 +121,9 @@ def test_filters(spark):
     df = spark.createDataFrame([(w,) for w in words], "term string")
     kept = [r.term for r in drop_stop_terms(drop_ascii_led(df)).collect()]
     assert kept == ["江湖a", "éa", "(a", "\uff41", "はは", "の", "a b"]
-    listed = spark.createDataFrame([("はは",), ("の",)], "term string")
-    assert [r.term for r in drop_stop_terms(df, listed).collect()] == [w for w in words if w not in ("はは", "の")]
+    listed = spark.createDataFrame([("はは",), ("の",), ("の",), (None,)], "term string")
+    left = [r.term for r in drop_stop_terms(df, listed).collect()]
+    assert sorted(left) == sorted(w for w in words if w not in ("はは", "の"))
 
 
 def test_record_order_and_posting_order(spark):
