@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 # sign, digits with at most one '.', at least one digit, and an optional
 # exponent. This is stricter than a cast, which would also accept "1d",
 # "Infinity" or "NaN".
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+# Blanks around a stored number: space, tab, line feed, vertical tab, form feed, carriage return.
+BLANKS = " \t\n\x0b\f\r"
 
 
 def two_decimals_half_even(x: Column) -> Column:
@@ -37,12 +40,21 @@ def two_decimals_half_up(cf: Column, df: Column) -> Column:
 
 def shortest_double(x: Column) -> Column:
     """Shortest round-trip text of a double (``1.5``, ``3.0``, ``0.035``, ``1.0E7``)."""
-    return x.cast("string")
+    plain = x.cast("string")
+    # The JVM prints some large and small doubles with more digits than they
+    # need. Up to 16 digits, the shorter form is right if it reads back equal.
+    found = plain
+    for digits in (15, 14):
+        short = F.format_string(f"%.{digits}E", x)
+        tidy = F.regexp_replace(F.regexp_replace(short, r"(\.[0-9])([0-9]*?)0*E", "$1$2E"), r"E([+-])0*", "E$1")
+        tidy = F.replace(tidy, F.lit("E+"), F.lit("E"))
+        found = F.when(short.cast("double") == x, tidy).otherwise(found)
+    return F.when(plain.contains("E"), found).otherwise(plain)
 
 
 def trimmed(value: Column) -> Column:
     """Cell text with surrounding blanks removed."""
-    return F.trim(value)
+    return F.btrim(value, F.lit(BLANKS))
 
 
 def is_number(value: Column) -> Column:

@@ -53,7 +53,7 @@ def is_hidden(name: Column) -> Column:
 def without_mark(text: Column, offset: Column) -> Column:
     """Drop a leading byte-order mark from the first line of a file."""
     return F.when(
-        (offset == 0) & text.startswith(BYTE_ORDER_MARK), F.substring(text, 2, 1 << 30)
+        (offset == 0) & text.startswith(BYTE_ORDER_MARK), F.substring(text, F.lit(2), F.length(text))
     ).otherwise(text)
 
 
