@@ -97,13 +97,12 @@ def upsert(current: DataFrame, new_cells: DataFrame) -> DataFrame:
 def upsert_means(current: DataFrame, stats: DataFrame, ts: F.Column | None = None) -> DataFrame:
     """Table after the index job's upsert of every word's two-decimal mean.
 
-    Only the current ``value:num`` cells take part in the anti-join shuffle
-    against the new cells; all other families pass straight through (and a
-    stored table prunes them by its ``family`` partitions).
+    Old and new ``value:num`` cells meet in one aggregate, which keeps the new
+    one, so the statistics are computed once. All other cells pass straight
+    through (and a stored table prunes them by its ``family`` partitions).
     """
-    fresh = mean_cells(stats, ts)
-    untouched = current.where(~((F.col("family") == MEAN_FAMILY) & (F.col("qualifier") == MEAN_QUALIFIER)))
-    replaced = current.where((F.col("family") == MEAN_FAMILY) & (F.col("qualifier") == MEAN_QUALIFIER)).join(
-        fresh.select("row_key"), "row_key", "left_anti"
-    )
-    return untouched.unionByName(replaced).unionByName(fresh)
+    is_mean = (F.col("family") == MEAN_FAMILY) & (F.col("qualifier") == MEAN_QUALIFIER)
+    old = current.where(is_mean).select(*CELL_COLUMNS, F.lit(0).alias("turn"))
+    both = old.unionByName(mean_cells(stats, ts).withColumn("turn", F.lit(1)))
+    newest = both.groupBy(*CELL_KEYS).agg(F.max_by(F.struct("value", "ts"), "turn").alias("v"))
+    return current.where(~is_mean).unionByName(newest.select(*CELL_KEYS, "v.value", "v.ts"))

@@ -88,18 +88,13 @@ def quarantine(lines: DataFrame) -> DataFrame:
     """Every landed row that loading sets aside: ``(path, offset, landed, reason)``.
 
     Rows of hidden files get reason ``hidden``. Of the n stored rows of a
-    (path, offset) in a visible file, n - 1 get reason ``copy``. ``lines`` must
-    carry ``row_id`` (see ``read_corpus_lines(with_row_ids=True)``): the
-    survivor of each line is its row with the smallest ``row_id``, found by a
-    partial aggregate, and the copies are the rows that are not survivors. The
-    anti-join is keyed on the unique ``row_id``, so a line delivered a huge
-    number of times still spreads over all tasks.
+    (path, offset) in a visible file, n - 1 get reason ``copy``. Copies are
+    identical rows, so counting them tells how many to report; no row has to be
+    matched with its survivor.
     """
-    name = base_name(F.col("path"))
-    hidden = lines.where(is_hidden(name)).select(*LINE_KEY, "landed", F.lit("hidden").alias("reason"))
-    visible = lines.where(~is_hidden(name)).select(*LINE_KEY, "landed", "row_id")
-    survivors = visible.groupBy(*LINE_KEY).agg(F.min("row_id").alias("row_id"))
-    copies = visible.join(survivors, [*LINE_KEY, "row_id"], "left_anti").select(
-        *LINE_KEY, "landed", F.lit("copy").alias("reason")
-    )
-    return hidden.unionByName(copies)
+    hidden = is_hidden(base_name(F.col("path")))
+    aside = lines.where(hidden).select(*LINE_KEY, "landed", F.lit("hidden").alias("reason"))
+    counted = lines.where(~hidden).groupBy(*LINE_KEY, "landed").count().where("count > 1")
+    each = F.explode(F.sequence(F.lit(2).cast("long"), F.col("count")))
+    copies = counted.select(*LINE_KEY, "landed", F.lit("copy").alias("reason"), each.alias("nth"))
+    return aside.unionByName(copies.drop("nth"))
