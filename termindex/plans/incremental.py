@@ -36,11 +36,11 @@ def index_before(lines: DataFrame, cutoff: datetime.datetime, state: str, strip_
     If ``state`` already holds a complete save (a restarted run), it is reused.
     """
     spark = lines.sparkSession
-    if storage.exists(spark, f"{state}/_SUCCESS"):
-        return spark.read.parquet(state)
+    if complete := storage.saved(spark, state):
+        return spark.read.parquet(complete)
     early = lines.where(F.col("landed") < F.lit(cutoff))
     tf = term_frequency(token_occurrences(load_corpus(early, strip_chars, with_landed=False)))
-    return storage.stage(tf, state)
+    return storage.save(tf, state)
 
 
 def index_after(lines: DataFrame, cutoff: datetime.datetime, state: str, merged: str,
@@ -48,17 +48,17 @@ def index_after(lines: DataFrame, cutoff: datetime.datetime, state: str, merged:
     """Run two: add the lines landed at or after ``cutoff`` to the saved counts.
 
     Only later lines are read; the saved counts are not changed, so repeating
-    run two gives the same merged counts. Returns the word statistics.
+    run two gives the same merged counts, plus those of any lines landed since.
+    Returns the word statistics.
     """
     spark = lines.sparkSession
-    saved = spark.read.parquet(state)
+    complete = storage.saved(spark, state)
+    if complete is None:
+        raise FileNotFoundError(f"no complete counts of earlier lines in {state}")
+    saved = spark.read.parquet(complete)
     late = lines.where(F.col("landed") >= F.lit(cutoff))
     fresh = term_frequency(token_occurrences(load_corpus(late, strip_chars, with_landed=False)))
-    if storage.exists(spark, f"{merged}/_SUCCESS"):
-        total = spark.read.parquet(merged)
-    else:
-        total = storage.stage(merge_counts(saved, fresh), merged)
-    return term_statistics(total)
+    return term_statistics(storage.save(merge_counts(saved, fresh), merged))
 
 
 def daily_means(lines: DataFrame, strip_chars: int = DOC_SUFFIX_CHARS) -> DataFrame:
@@ -82,11 +82,12 @@ def replay_daily_upserts(lines: DataFrame, table: str, work: str, strip_chars: i
     """
     spark = lines.sparkSession
     per_day_path = f"{work}/daily_means"
-    if storage.exists(spark, f"{per_day_path}/_SUCCESS"):
-        per_day = spark.read.parquet(per_day_path)
+    if complete := storage.saved(spark, per_day_path):
+        per_day = spark.read.parquet(complete)
     else:
-        daily_means(lines, strip_chars).write.mode("errorifexists").partitionBy("day").parquet(per_day_path)
-        per_day = spark.read.parquet(per_day_path)
+        # A few files a day instead of one from every task.
+        by_day = daily_means(lines, strip_chars).repartition("day", F.pmod(F.hash("term"), F.lit(4)))
+        per_day = storage.save(by_day, per_day_path, ("day",))
     # One row per landing day: bounded by the length of the landing window.
     days = sorted(row["day"] for row in per_day.select("day").distinct().collect())
     progress_file = f"{work}/progress"

@@ -7,7 +7,6 @@ cluster names in ``spark.checkpoint.dir``, which every executor can reach.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,23 +62,50 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder its final name; fails if that name is taken."""
+    fs, hsource = _fs_path(spark, source)
+    _, htarget = _fs_path(spark, target)
+    if fs.exists(htarget) or not fs.rename(hsource, htarget):
+        raise FileExistsError(f"cannot rename {source} to {target}")
+
+
+def saved(spark: SparkSession, path: str) -> str | None:
+    """The newest complete table that ``save`` wrote under ``path``, if any."""
+    names = sorted(n for n in child_names(spark, path) if n.startswith("attempt-"))
+    complete = [n for n in names if exists(spark, f"{path}/{n}/_SUCCESS")]
+    return f"{path}/{complete[-1]}" if complete else None
+
+
+def save(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as a new attempt under ``path`` and read it back.
+
+    What an interrupted attempt left behind is neither read nor touched.
+    """
+    spark = df.sparkSession
+    count = sum(n.startswith("attempt-") for n in child_names(spark, path))
+    target = f"{path}/attempt-{count:06d}"
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+    return spark.read.parquet(target)
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and streaming checkpoints.
 
-    It is the session's checkpoint directory. On a cluster it must be set
-    (``spark.checkpoint.dir``) to storage every executor can reach; only a
-    local-mode session without one gets a fresh folder of its own.
+    It is the session's checkpoint directory, which a cluster sets with
+    ``spark.checkpoint.dir`` to storage every executor can reach. Without one,
+    it is a new folder under Hadoop's ``hadoop.tmp.dir`` in the default file
+    system.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured and sc.master.startswith("local"):
-        configured = tempfile.mkdtemp(prefix="termindex-work-")
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
-    sc.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured:
+            conf = sc._jsc.hadoopConfiguration()
+            fs = sc._jvm.org.apache.hadoop.fs.FileSystem.get(conf)
+            base = fs.makeQualified(sc._jvm.org.apache.hadoop.fs.Path(conf.get("hadoop.tmp.dir")))
+            configured = f"{base.toString()}/termindex-{uuid.uuid4().hex[:12]}"
+        sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
 

@@ -7,6 +7,8 @@ through one task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,18 +25,21 @@ def write_lines(lines: DataFrame, path: str, order: list[Column] | None = None,
     """Write the ``line`` column of ``lines`` to the folder ``path``.
 
     ``order`` sorts the records globally; with ``presorted`` the frame is
-    already range-partitioned and sorted, and is written as it is. The job
-    fails if the folder exists. If the write itself fails, the folder it
-    created is removed again, so nothing partial is left behind.
+    already range-partitioned and sorted, and is written as it is. The records
+    are written to a folder beside ``path`` that takes its name when complete.
+    If the write fails, or ``path`` has appeared meanwhile, only that folder is
+    removed.
     """
     spark = lines.sparkSession
     check_absent(spark, path)
     if order and not presorted:
         lines = lines.orderBy(*order)
+    own = f"{path.rstrip('/')}.writing-{uuid.uuid4().hex[:12]}"
     try:
-        lines.select(F.col("line").cast("string")).write.mode("errorifexists").text(path)
+        lines.select(F.col("line").cast("string")).write.mode("errorifexists").text(own)
+        storage.rename(spark, own, path)
     except Exception:
-        storage.remove_own(spark, path)
+        storage.remove_own(spark, own)
         raise
 
 
