@@ -1,10 +1,11 @@
 """A keyed table maintained by a stream, one complete snapshot per micro-batch.
 
 Each micro-batch's changed rows are merged over the previous snapshot and
-written as ``batch-<id>``; readers take the newest snapshot carrying
-``_SUCCESS``. Snapshots are named by batch id, so a batch that is replayed
-after a failure rewrites (or, when already complete, skips) its own snapshot
-and never applies its changes twice.
+written as ``batch-<id>-<attempt>``; readers take the newest snapshot carrying
+``_SUCCESS``. A batch that is replayed after a failure is merged over the
+snapshot before it again and written as a new attempt, so its changes are never
+applied twice, readers always have a complete table, and Spark sees the whole
+batch consumed, which it needs to commit the batch's state.
 """
 
 from __future__ import annotations
@@ -12,19 +13,20 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termindex.sources import storage
 
-_BATCH = re.compile(r"^batch-(\d{12})$")
+_BATCH = re.compile(r"^batch-(\d{12})-(\d{4})$")
 
 
-def _batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+def _batches(spark: SparkSession, root: str) -> list[tuple[int, int, str]]:
     found = []
     for name in storage.child_names(spark, root):
         match = _BATCH.match(name)
         if match:
-            found.append((int(match.group(1)), f"{root.rstrip('/')}/{name}"))
+            found.append((int(match.group(1)), int(match.group(2)), f"{root.rstrip('/')}/{name}"))
     return sorted(found)
 
 
@@ -34,7 +36,7 @@ def _complete(spark: SparkSession, path: str) -> bool:
 
 def latest(spark: SparkSession, root: str, before: int | None = None) -> str | None:
     """Newest complete snapshot (optionally with batch id below ``before``)."""
-    for batch_id, path in reversed(_batches(spark, root)):
+    for batch_id, _, path in reversed(_batches(spark, root)):
         if before is not None and batch_id >= before:
             continue
         if _complete(spark, path):
@@ -53,13 +55,12 @@ def read(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
 def merge_batch(changed: DataFrame, root: str, keys: list[str], batch_id: int) -> None:
     """Write snapshot ``batch_id``: the previous snapshot with ``changed`` rows replacing theirs."""
     spark = changed.sparkSession
-    target = f"{root.rstrip('/')}/batch-{batch_id:012d}"
-    if _complete(spark, target):
-        return
+    attempt = sum(known == batch_id for known, _, _ in _batches(spark, root))
     previous = latest(spark, root, before=batch_id)
-    if previous is None:
-        merged = changed
-    else:
-        base = spark.read.schema(changed.schema).parquet(previous)
-        merged = base.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-    merged.write.mode("overwrite").parquet(target)
+    if previous:
+        others = [c for c in changed.columns if c not in keys]
+        base = spark.read.schema(changed.schema).parquet(previous).withColumn("turn", F.lit(0))
+        both = base.unionByName(changed.withColumn("turn", F.lit(1)))
+        newest = both.groupBy(*keys).agg(F.max_by(F.struct(*others), "turn").alias("newest"))
+        changed = newest.select(*keys, "newest.*").select(*changed.columns)
+    changed.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/batch-{batch_id:012d}-{attempt:04d}")

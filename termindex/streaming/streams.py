@@ -86,14 +86,16 @@ def term_stat_updates(lines: DataFrame, strip_chars: int = DOC_SUFFIX_CHARS) ->
     line_event = F.struct(
         F.lit("L").alias("kind"), F.col("path").alias("k1"), F.col("offset").cast("string").alias("k2"),
         line_words.alias("words"),
+        # Naming the document here makes a short file name fail on wordless lines too.
+        doc.alias("doc"),
     )
     posting_events = F.transform(
         F.array_distinct(line_words),
         lambda w: F.struct(F.lit("P").alias("kind"), w.alias("k1"), doc.alias("k2"),
-                           F.array().cast("array<string>").alias("words")),
+                           F.array().cast("array<string>").alias("words"), doc.alias("doc")),
     )
     events = visible.select(F.explode(F.concat(F.array(line_event), posting_events)).alias("e")).select("e.*")
-    fresh = _first_sightings(events)
+    fresh = _first_sightings(events.where("doc is not null"))
     is_line = F.col("kind") == "L"
     increments = fresh.select(
         F.explode(F.when(is_line, F.col("words")).otherwise(F.array(F.col("k1")))).alias("term"),
