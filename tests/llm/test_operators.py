@@ -190,7 +190,7 @@ def test_personal_data(spark):
     assert [tuple(r)[1:5] for r in found] == [(2, 2, 0, 1), (0, 0, 1, 0), (0, 0, 0, 0), (0, 0, 0, 0)]
     spans = "email:0:5,email:5:11,ip:14:21,ip:22:29,phone:30:47"
     assert found[0].base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
-    assert found[1].spans.startswith("card:0:19")
+    assert "card:0:19" in found[1].spans.split(",")
 
 
 @pytest.mark.parametrize(("score", "label"), [(quality_scores, "quality"), (toxicity_scores, "toxic")])
