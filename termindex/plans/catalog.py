@@ -18,7 +18,7 @@ from termindex.functions.text import DOC_SUFFIX_CHARS
 from termindex.operators import cells as cell_ops
 from termindex.operators import corpus as corpus_ops
 from termindex.operators import index as index_ops
-from termindex.operators import reports, sketches
+from termindex.operators import reports, search, sketches
 from termindex.operators import tokens as token_ops
 from termindex.operators import render
 from termindex.operators.render import REPORT_RECORD_END, postings_text
@@ -373,6 +373,44 @@ def replay_daily_upserts(spark: SparkSession, tables: str) -> DataFrame:
     return _table_rows(spark, table)
 
 
+# Folders whose files are withdrawn from the index.
+WITHDRAWN_FOLDERS = ("landing/shared/", "mirror/")
+
+
+def index_withdrawal_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Save the index, take the withdrawn folders out of it, and compare each withdrawn word's counts."""
+    run = storage.new_run_dir(spark, "index-withdrawal")
+    lines = landed_lines(spark, tables)
+    incremental.save_index(lines, f"{run}/index")
+    shared, mirror = (F.col("path").startswith(folder) for folder in WITHDRAWN_FOLDERS)
+    return incremental.withdraw(lines.where(shared | mirror), f"{run}/index", f"{run}/remaining")
+
+
+# -- search and keywords -------------------------------------------------------
+
+
+def _saved_term_frequency(spark: SparkSession, tables: str) -> DataFrame:
+    return storage.stage(landed_term_frequency(spark, tables), storage.new_run_dir(spark, "term-frequency"))
+
+
+def document_keywords_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten most distinctive words of every document."""
+    return search.document_keywords(_saved_term_frequency(spark, tables))
+
+
+def ranked_search_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten best documents for each named word list, taken as a query."""
+    stops = read_stop_terms(spark, table_path(tables, "stop_terms"))
+    return search.ranked_search(_saved_term_frequency(spark, tables), stops.withColumnRenamed("list_name", "query"))
+
+
+def collocations_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Neighbouring words that belong together, such as names the segmentation has split."""
+    kept = corpus_ops.distinct_lines(landed_lines(spark, tables), with_landed=False)
+    counts = storage.stage(search.neighbour_counts(kept), storage.new_run_dir(spark, "neighbours"))
+    return search.collocations(counts)
+
+
 # -- single steps of the index, each over the whole landed corpus ------------
 
 

@@ -61,6 +61,35 @@ def index_after(lines: DataFrame, cutoff: datetime.datetime, state: str, merged:
     return term_statistics(storage.save(merge_counts(saved, fresh), merged))
 
 
+def save_index(lines: DataFrame, state: str, strip_chars: int = DOC_SUFFIX_CHARS) -> DataFrame:
+    """Count all ``lines`` and save the counts to ``state``; a complete save is reused."""
+    spark = lines.sparkSession
+    if complete := storage.saved(spark, state):
+        return spark.read.parquet(complete)
+    return storage.save(term_frequency(token_occurrences(load_corpus(lines, strip_chars, with_landed=False))), state)
+
+
+def withdraw(withdrawn: DataFrame, state: str, remaining: str, strip_chars: int = DOC_SUFFIX_CHARS) -> DataFrame:
+    """Take the ``withdrawn`` lines out of the counts in ``state`` and save the rest to ``remaining``.
+
+    Only the withdrawn lines are read. The counts in ``state`` stay as they
+    are, so a repeated or restarted withdrawal subtracts nothing twice. Returns
+    every withdrawn word with its counts before (``cf``, ``df``) and after
+    (``cf_left``, ``df_left``, 0 if no occurrence is left).
+    """
+    spark = withdrawn.sparkSession
+    complete = storage.saved(spark, state)
+    if complete is None:
+        raise FileNotFoundError(f"no complete counts in {state}")
+    full = spark.read.parquet(complete)
+    gone = storage.save(term_frequency(token_occurrences(load_corpus(withdrawn, strip_chars, with_landed=False))), f"{remaining}/withdrawn")
+    left = merge_counts(full, gone.withColumn("tf", -F.col("tf"))).where(F.col("tf") > 0)
+    after = term_statistics(storage.save(left, f"{remaining}/counts"))
+    after = after.select("term", F.col("cf").alias("cf_left"), F.col("df").alias("df_left"))
+    before = term_statistics(full).select("term", "cf", "df")
+    return before.join(gone.select("term").distinct(), "term", "left_semi").join(after, "term", "left").na.fill(0, ["cf_left", "df_left"])
+
+
 def daily_means(lines: DataFrame, strip_chars: int = DOC_SUFFIX_CHARS) -> DataFrame:
     """``(day, term, cf, df, avg_tf)``: word statistics of each landing day on its own."""
     corpus = load_corpus(lines, strip_chars).withColumn("day", utc_day(F.col("landed")))

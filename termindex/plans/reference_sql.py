@@ -466,3 +466,72 @@ INDEX_LINES = INDEX_JOB
 REPORT_LINES = REPORT_JOB
 
 EXPORT_LINES = EXPORT_JOB
+
+DOCUMENT_KEYWORDS = (
+    "WITH"
+    + LOADED
+    + ","
+    + INDEX
+    + r"""
+SELECT doc, CAST(rank AS INTEGER) AS rank, term, tf, score
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc ORDER BY score DESC, term) AS rank
+  FROM (
+    SELECT doc, term, tf, round(tf * ln((SELECT count(DISTINCT doc) FROM tf) / df), 6) AS score
+    FROM tf JOIN stats USING (term)
+  )
+)
+WHERE rank <= 10"""
+)
+
+RANKED_SEARCH = (
+    "WITH"
+    + LOADED
+    + ","
+    + INDEX
+    + r""",
+lengths AS (SELECT doc, sum(tf) AS len FROM tf GROUP BY doc),
+sizes AS (SELECT count(*) AS n, avg(len) AS mean FROM lengths),
+scored AS (
+  SELECT list_name AS query, doc,
+         round(sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len / mean))), 6) AS score
+  FROM (SELECT DISTINCT list_name, term FROM stop_terms)
+  JOIN tf USING (term) JOIN stats USING (term) JOIN lengths USING (doc), sizes
+  GROUP BY list_name, doc
+)
+SELECT query, CAST(rank AS INTEGER) AS rank, doc, score
+FROM (SELECT *, row_number() OVER (PARTITION BY query ORDER BY score DESC, doc) AS rank FROM scored)
+WHERE rank <= 10"""
+)
+
+COLLOCATIONS = (
+    "WITH"
+    + LOADED
+    + r""",
+split AS (SELECT regexp_extract_all(coalesce(text, ''), '[^ \t\n\r\f]+') AS words FROM named),
+places AS (SELECT words, unnest(range(1, len(words))) AS i FROM split),
+counts AS (
+  SELECT words[i] AS first_term, words[i + 1] AS second_term, count(*) AS pairs FROM places GROUP BY 1, 2
+),
+totals AS (
+  SELECT *, sum(pairs) OVER () AS n,
+         sum(pairs) OVER (PARTITION BY first_term) AS f,
+         sum(pairs) OVER (PARTITION BY second_term) AS s
+  FROM counts
+)
+SELECT first_term, second_term, pairs, ln(CAST(pairs AS DOUBLE) * n / (CAST(f AS DOUBLE) * s)) AS pmi
+FROM totals WHERE pairs >= 5"""
+)
+
+INDEX_WITHDRAWAL = (
+    "WITH"
+    + LOADED
+    + r""",
+counted AS (
+  SELECT term, doc, starts_with(path, 'landing/shared/') OR starts_with(path, 'mirror/') AS withdrawn FROM tokens
+)
+SELECT term, count(*) AS cf, count(DISTINCT doc) AS df,
+       count(*) FILTER (NOT withdrawn) AS cf_left,
+       count(DISTINCT doc) FILTER (NOT withdrawn) AS df_left
+FROM counted GROUP BY term HAVING bool_or(withdrawn)"""
+)

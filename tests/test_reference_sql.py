@@ -61,6 +61,10 @@ CHECKED = {
     "index_lines": reference_sql.INDEX_LINES,
     "report_lines": reference_sql.REPORT_LINES,
     "export_lines": reference_sql.EXPORT_LINES,
+    "document_keywords_job": reference_sql.DOCUMENT_KEYWORDS,
+    "ranked_search_job": reference_sql.RANKED_SEARCH,
+    "collocations_job": reference_sql.COLLOCATIONS,
+    "index_withdrawal_job": reference_sql.INDEX_WITHDRAWAL,
 }
 
 
@@ -68,8 +72,6 @@ CHECKED = {
 @pytest.mark.parametrize("name", sorted(CHECKED))
 def test_query_matches_reference_sql(spark, data_dir, name, folder):
     tables = os.path.join(data_dir, folder)
-    if not hasattr(catalog, name):
-        pytest.skip(f"{name} not built")
     got = getattr(catalog, name)(spark, tables).collect()
     expected = duckdb_rows(tables, CHECKED[name])
     ok, diff = same_rows(got, expected)
