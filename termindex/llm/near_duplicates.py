@@ -249,8 +249,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
         .select("key", "size", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     )
     mixed = parts.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    parts = stage(parts.join(mixed.select("key"), "key"), f"{folder}/parts")
-    if not parts.isEmpty():
+    # Written first, so that the join has no aggregate in it and Spark can split a large bucket.
+    mixed = stage(mixed.select("key"), f"{folder}/mixed")
+    if not mixed.isEmpty():
+        parts = parts.join(mixed, "key")
         chunks = F.ceil(F.col("size") / CHUNK)
         parts = parts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), chunks))
         parts = parts.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
