@@ -40,8 +40,8 @@ from termindex.sources.storage import child_names, make_dirs
 
 #: A frame is closed once it holds this many ids; a longer document has a frame of its own.
 FRAME_TOKENS = 1 << 16
-#: Words whose ids each Python worker remembers.
-KNOWN_WORDS = 700_000
+#: Words whose ids each Python worker remembers, and their greatest length.
+KNOWN_WORDS, KNOWN_LENGTH = 700_000, 64
 
 # Magic numbers of the zstd frame format and its seekable extension.
 DIRECTORY_MAGIC, SEEK_MAGIC, SEEK_END = 0x184D2A5D, 0x184D2A5E, 0x8F92EAB1
@@ -61,8 +61,12 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
-class Encoder:
-    """A byte-level BPE tokenizer that encodes each distinct word once.
+class BlankRun(KeyError):
+    """A text holds blanks side by side, so its pieces depend on each other."""
+
+
+class Encoder(dict):
+    """A byte-level BPE tokenizer that remembers the ids of each word it meets.
 
     The tokenizer's split pattern lets a token begin with a space but never
     hold one further inside, except in runs of blanks. So the ids of a text are
@@ -73,51 +77,44 @@ class Encoder:
     def __init__(self, tokenizer: str) -> None:
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.model = self.tokenizer.model
+        size = self.tokenizer.get_vocab_size()
+        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.packed = [number.tobytes() for number in np.arange(size, dtype=self.dtype)]
         self.letters = _byte_letters()
-        self.marks = {mark: self._ids([mark])[0] for mark in ".,;:!?"}
-        self.known: dict[str, bytes] = {}
-        self.openings: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, self.dtype).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _word(self, word: str) -> bytes:
-        """Ids of a space and a word of letters, which the split pattern keeps as one piece."""
-        piece = f" {word}".encode().decode("latin-1").translate(self.letters)
-        ids = [token.id for token in self.tokenizer.model.tokenize(piece)]
-        return struct.pack(f"<{len(ids)}{'H' if self.dtype.itemsize == 2 else 'I'}", *ids)
-
-    def _learn(self, words: set[str]) -> None:
-        known, others = self.known, []
-        for word in words:
-            if word.isalpha():
-                known[word] = self._word(word)
-            elif word[-1:] in self.marks and word[:-1].isalpha():
-                stem = word[:-1]
-                if stem not in known:
-                    known[stem] = self._word(stem)
-                known[word] = known[stem] + self.marks[word[-1]]
-            else:
-                others.append(word)
-        known.update(zip(others, self._ids([f" {word}" for word in others])))
+        self.marks = {mark: self._whole(mark) for mark in ".,;:!?"}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        """Ids of a space and a word that is not known yet."""
+        if word.isalpha():
+            # The split pattern keeps a space and letters as one piece.
+            piece = f" {word}".encode().decode("latin-1").translate(self.letters)
+            ids = b"".join([self.packed[token.id] for token in self.model.tokenize(piece)])
+        elif not word or word[0].isspace() or word[-1].isspace():
+            raise BlankRun(word)
+        elif word[-1] in self.marks and word[:-1].isalpha():
+            ids = self[word[:-1]] + self.marks[word[-1]]
+        else:
+            ids = self._whole(f" {word}")
+        if len(word) <= KNOWN_LENGTH:
+            if len(self) >= KNOWN_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         first, *rest = text.split(" ")
-        new = {word for word in rest if word not in self.known}
-        # Words next to a run of blanks are never learned, so they always turn up here.
-        if first[-1:].isspace() or any(not word or word[0].isspace() or word[-1].isspace() for word in new):
-            return self._ids([text])[0]
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, set(rest)
-        if new:
-            self._learn(new)
-        if first not in self.openings:
-            if len(self.openings) > KNOWN_WORDS // 10:
-                self.openings = {}
-            self.openings[first] = self._ids([first])[0]
-        return self.openings[first] + b"".join([self.known[word] for word in rest])
+        if rest and first[-1:].isspace():
+            return self._whole(text)
+        try:
+            return self._whole(first) + b"".join(map(self.__getitem__, rest))
+        except BlankRun:
+            return self._whole(text)
 
 
 @lru_cache(maxsize=1)
