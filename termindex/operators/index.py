@@ -4,13 +4,14 @@
 row per posting. Statistics are aggregated from them with partial (map-side)
 aggregation at both levels, so a word that occurs everywhere or a document
 that holds a third of the corpus never concentrates raw rows in one task.
-Only outputs that are one record per word with all of its postings (posting
-lists and the rendered index and report records) build a per-word array.
+Only outputs that are one row per word with all of its postings (posting lists
+and index records) build a per-word array; reports are written posting by
+posting.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termindex.functions.text import record_order
@@ -57,6 +58,28 @@ def index_entries(tf: DataFrame) -> DataFrame:
     )
 
 
+def postings_in_record_order(tf: DataFrame) -> DataFrame:
+    """``(record_key, term, doc, tf, cf, df, last)``: postings range-partitioned in record order.
+
+    Within a word the postings stand in byte order of document name. ``cf`` and
+    ``df`` count up to the posting, so on the ``last`` one they are the word's
+    totals. A word's postings are sorted with spill and never gathered in an
+    array, so a word may stand in any number of documents.
+    """
+    keyed = tf.withColumn("record_key", record_order(F.col("term"))).repartitionByRange("record_key")
+    word = Window.partitionBy("record_key").orderBy("doc")
+    so_far = word.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return keyed.select(
+        "record_key",
+        "term",
+        "doc",
+        "tf",
+        F.sum("tf").over(so_far).alias("cf"),
+        F.count(F.lit(1)).over(so_far).alias("df"),
+        F.lead(F.lit(False), 1, True).over(word).alias("last"),
+    ).sortWithinPartitions("record_key", "doc")
+
+
 def index_entries_in_record_order(tf: DataFrame, partitions: int | None = None) -> DataFrame:
     """Index entries range-partitioned and sorted in record order.
 

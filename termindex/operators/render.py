@@ -43,15 +43,12 @@ def index_line() -> F.Column:
     )
 
 
-def report_line() -> F.Column:
-    """The report record of an entry with ``term, cf, df, postings``."""
+def _report_posting(doc: F.Column, tf: F.Column) -> F.Column:
+    return F.concat(F.lit("\n\t<"), doc, F.lit(","), tf.cast("string"), F.lit(">;"))
+
+
+def _report_total() -> F.Column:
     return F.concat(
-        F.col("term"),
-        F.lit("\t"),
-        _joined(
-            F.col("postings"),
-            lambda p: F.concat(F.lit("\n\t<"), p["doc"], F.lit(","), p["tf"].cast("string"), F.lit(">;")),
-        ),
         F.lit("\n\t[total="),
         F.col("cf").cast("string"),
         F.lit("/"),
@@ -62,6 +59,29 @@ def report_line() -> F.Column:
     )
 
 
+def report_line() -> F.Column:
+    """The report record of an entry with ``term, cf, df, postings``."""
+    postings = _joined(F.col("postings"), lambda p: _report_posting(p["doc"], p["tf"]))
+    return F.concat(F.col("term"), F.lit("\t"), postings, _report_total())
+
+
+def report_text(postings: DataFrame) -> DataFrame:
+    """``line``: the text of all report records, one row per posting.
+
+    ``postings`` comes from ``postings_in_record_order``. A word's first row
+    opens its record and its last row adds the totals, so the rows written one
+    after another give the same text as ``report_lines``.
+    """
+    posting = F.substring_index(_report_posting(F.col("doc"), F.col("tf")), "\n", -1)
+    return postings.select(
+        F.concat(
+            F.when(F.col("df") == 1, F.concat("term", F.lit("\t\n"))).otherwise(""),
+            posting,
+            F.when(F.col("last"), _report_total()).otherwise(""),
+        ).alias("line")
+    )
+
+
 def index_lines(entries: DataFrame) -> DataFrame:
     """``(term, line)`` index records from index entries."""
     return entries.select("term", index_line().alias("line"))

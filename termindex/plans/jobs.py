@@ -31,10 +31,11 @@ from termindex.operators import cells as cell_ops
 from termindex.operators.corpus import load_corpus
 from termindex.operators.index import (
     index_entries_in_record_order,
+    postings_in_record_order,
     term_frequency,
     term_statistics,
 )
-from termindex.operators.render import index_lines, report_lines, export_lines
+from termindex.operators.render import export_lines, index_lines, report_text
 from termindex.operators.tokens import (
     DEFAULT_STOP_TERMS,
     drop_ascii_led,
@@ -84,8 +85,7 @@ def write_index(tf: DataFrame, output: str) -> None:
 
 def write_report(tf: DataFrame, output: str) -> None:
     """Write ordered report records of ``(term, doc, tf)`` counts to ``output``."""
-    entries = index_entries_in_record_order(tf)
-    write_lines(report_lines(entries), output, presorted=True)
+    write_lines(report_text(postings_in_record_order(tf)), output, presorted=True)
 
 
 def upsert_means(spark: SparkSession, table: str, stats: DataFrame) -> str:
