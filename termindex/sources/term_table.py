@@ -5,7 +5,7 @@ complete Parquet copy of the table partitioned by ``family``. A writer always
 builds a new snapshot next to the old ones, and readers take the newest one
 that carries Spark's ``_SUCCESS`` marker. So a job can read the table it is
 replacing, and readers keep seeing the previous table until the new one is
-complete. Old snapshots are left in place for the operator to expire.
+complete. Old snapshots stay in place until ``expire_snapshots`` drops them.
 
 Each cell keeps its current value and the time it was written (``ts``).
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from termindex.sources import storage
@@ -24,6 +25,9 @@ CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "ts"]
 
 _SNAPSHOT = re.compile(r"^snapshot-(\d{8})$")
 
+# Snapshots that this process wrote or began to write; only these may expire.
+_written: set[str] = set()
+
 
 def _snapshots(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     found = []
@@ -60,16 +64,44 @@ def write_term_table(cells: DataFrame, root: str) -> str:
     taken = _snapshots(spark, root)
     number = (taken[-1][0] + 1) if taken else 1
     path = f"{root.rstrip('/')}/snapshot-{number:08d}"
-    (
-        cells.select(*CELL_COLUMNS)
-        .sortWithinPartitions("family", "row_key", "qualifier")
-        .write.mode("errorifexists")
-        .partitionBy("family")
-        .parquet(path)
-    )
+    _written.add(path)
+    try:
+        (
+            cells.select(*CELL_COLUMNS)
+            .sortWithinPartitions("family", "row_key", "qualifier")
+            .write.mode("errorifexists")
+            .partitionBy("family")
+            .parquet(path)
+        )
+    except AnalysisException:
+        # Nothing was written: another writer has taken the number.
+        _written.discard(path)
+        raise
     return path
 
 
+def expire_snapshots(spark: SparkSession, root: str) -> list[str]:
+    """Drop replaced and unfinished snapshots that this process wrote; return those left besides the newest.
+
+    The newest complete snapshot stays; without one, nothing is dropped. No
+    reader or writer of the table may be at work. Snapshots of other processes
+    are never deleted: they are in the returned list, for the operator to
+    remove.
+    """
+    current = current_snapshot(spark, root)
+    if current is None:
+        return []
+    left = []
+    for _, path in _snapshots(spark, root):
+        if path in _written:
+            if path != current:
+                storage.remove_own(spark, path)
+                _written.discard(path)
+        elif path != current:
+            left.append(path)
+    return left
+
+
 def scan_family(spark: SparkSession, root: str, family: str) -> DataFrame:
     """Every current cell of one column family; the family filter prunes partitions.
 
