@@ -1,10 +1,13 @@
 """Benchmark passages in training texts, verbatim or edited.
 
-Runs of SEED words of the test items are counted in the whole corpus. The
-rarer half of each item's runs are its seeds, so an item always has seeds, even
-if it is copied everywhere. Where a text holds a seed, Smith-Waterman alignment
-of the item with the words around it tells how much of the item is there:
-matching words count 1, changed, missing and extra words -1.
+Smith-Waterman alignment of a test item with a text tells how much of the item
+is there: matching words count 1, changed, missing and extra words -1.
+
+Only places that can reach the wanted score are aligned. An alignment with
+score s has at most m - s edits between its m matching words, so these form at
+most m - s + 1 unbroken stretches and hold at least s - 1 pairs of neighbouring
+words. Of an item's pairs, some that it shares with most other items are not
+looked up; each lowers the number of pairs that a place must hold by one.
 
 Test items are taken in blocks of BLOCK, so what the executors receive is
 bounded however many there are.
@@ -17,12 +20,18 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termindex.llm.words import PLAIN, sliced_words
+from termindex.llm.words import PLAIN, Words, sliced_words
+
+#: Least score of a match, as far as the item has so many words; test items looked for at once.
+LEAST_WORDS, BLOCK = 3, 5_000
 
-SEED, BLOCK = 3, 5_000
+
+def _comparable(text: Column) -> Column:
+    """A text without differences of case."""
+    return F.lower(F.upper(text.cast("string")))
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -42,92 +51,91 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 
 class Items:
-    """Words and seed runs of a block of test items."""
+    """Words of a block of test items, and the pairs of words by which they are found.
+
+    An item of one word is found by that word.
+    """
 
-    def __init__(self, rows: list[tuple[int, str]]) -> None:
+    def __init__(self, rows: list[tuple[int, str]], least: float) -> None:
         self.ids = [i for i, _ in rows]
         self.words: list[np.ndarray] = []
-        runs = []
+        runs = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         for first, _, words in sliced_words(pa.array([t for _, t in rows], pa.string()), PLAIN):
-            starts, hashes = words.runs(SEED)
-            item = np.searchsorted(words.bounds, starts, "right") - 1
-            runs.append((hashes, first + item, starts - words.bounds[item]))
+            sizes = np.diff(words.bounds)
+            for length in (1, 2):
+                starts, hashes = words.runs(length)
+                item = np.searchsorted(words.bounds, starts, "right") - 1
+                own = np.minimum(sizes[item], 2) == length
+                runs.append((hashes[own], first + item[own]))
             self.words += np.split(words.hashes, words.bounds[1:-1])
-        self.hashes, self.item, self.place = map(np.concatenate, zip(*runs)) if runs else (np.zeros(0, np.uint64),) * 3
-        self._sort(np.ones(len(self.hashes), bool))
-
-    def _sort(self, keep: np.ndarray) -> None:
-        order = np.flatnonzero(keep)
-        order = order[np.argsort(self.hashes[order], kind="stable")]
-        self.hashes, self.item, self.place = self.hashes[order], self.item[order], self.place[order]
+        self.hashes, self.item = map(np.concatenate, zip(*runs))
+        self.sizes = np.array([len(w) for w in self.words], np.int64)
+        self.least = np.maximum(np.ceil(least * self.sizes - 1e-9).astype(np.int64), np.minimum(self.sizes, LEAST_WORDS))
+        self.hits = np.maximum(self.least - 1, 1)
+        self.lengths = [n for n in (1, 2) if (np.minimum(self.sizes, 2) == n).any()]
+        self._drop_shared()
+        order = np.argsort(self.hashes, kind="stable")
+        self.hashes, self.item = self.hashes[order], self.item[order]
         self.distinct, self.heads = np.unique(self.hashes, return_index=True)
         self.tails = np.append(self.heads[1:], len(self.hashes))
 
-    def keep_rare(self, documents: dict[int, int]) -> None:
-        """Keep the runs of each item that are in no more documents than its median run."""
-        count = np.array([documents.get(h, 0) for h in self.hashes.view(np.int64).tolist()])
-        limit = np.array([np.median(count[self.item == k]) if (self.item == k).any() else 0 for k in range(len(self.ids))])
-        self._sort(count <= limit[self.item] if len(count) else np.zeros(0, bool))
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``hashes`` of known runs, and their numbers among the distinct ones."""
+    def _drop_shared(self) -> None:
+        """Leave out the most shared pairs of each item, half as many as a match must hold."""
+        _, number, times = np.unique(self.hashes, return_inverse=True, return_counts=True)
+        order = np.lexsort((-times[number], self.item))
+        self.hashes, self.item = self.hashes[order], self.item[order]
+        place = np.arange(len(order)) - np.searchsorted(self.item, self.item)
+        dropped = self.hits // 2
+        keep = place >= dropped[self.item]
+        self.hashes, self.item, self.hits = self.hashes[keep], self.item[keep], self.hits - dropped
+
+    def places(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """Text, item, and first and last word (exclusive) of every stretch that may hold the item."""
         if not len(self.distinct):
-            return (np.zeros(0, np.int64),) * 2
-        number = np.minimum(np.searchsorted(self.distinct, hashes), len(self.distinct) - 1)
-        at = np.flatnonzero(self.distinct[number] == hashes)
-        return at, number[at]
-
-
-def _count(items: Items):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(items.distinct), np.int64)
-        for batch in batches:
-            for _, _, words in sliced_words(batch["text"], PLAIN):
-                starts, hashes = words.runs(SEED)
-                at, number = items.find(hashes)
-                text = np.searchsorted(words.bounds, starts[at], "right")
-                pairs = np.unique(text * len(total) + number)
-                total += np.bincount(pairs % max(len(total), 1), minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(items.distinct[seen].view(np.int64)), pa.array(total[seen])], ["run", "documents"])
-
-    return run
-
-
-def _align_document(items: Items, words: np.ndarray, places: np.ndarray, numbers: np.ndarray, least: float) -> Iterator[tuple]:
-    """Items found in one text, given where it holds seeds."""
-    counts = items.tails[numbers] - items.heads[numbers]
-    entry = np.repeat(items.heads[numbers], counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    item, shift = items.item[entry], np.repeat(places, counts) - items.place[entry]
-    for k in np.unique(item):
-        wanted = items.words[k]
-        shifts = np.unique(shift[item == k])
-        best = (0.0, 0, 0)
-        for group in np.split(shifts, np.flatnonzero(np.diff(shifts) > len(wanted)) + 1):
-            low = max(0, int(group[0]) - len(wanted))
-            part = words[low : int(group[-1]) + 2 * len(wanted)]
-            score, end = align(wanted, part)
-            if score / len(wanted) > best[0]:
-                length = align(wanted[::-1], part[:end][::-1])[1] if score >= least * len(wanted) else 0
-                best = (score / len(wanted), low + end - length, low + end)
-        if best[0] >= least:
-            yield int(k), *best
-
-
-def _search(items: Items, least: float):
+            return
+        found = []
+        for length in self.lengths:
+            starts, hashes = words.runs(length)
+            number = np.minimum(np.searchsorted(self.distinct, hashes), len(self.distinct) - 1)
+            known = np.flatnonzero(self.distinct[number] == hashes)
+            found.append((starts[known], number[known]))
+        at, number = map(np.concatenate, zip(*found))
+        counts = self.tails[number] - self.heads[number]
+        entry = np.repeat(self.heads[number] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        item, at = self.item[entry], np.repeat(at, counts)
+        text = np.searchsorted(words.bounds, at, "right") - 1
+        order = np.lexsort((at, item, text))
+        text, item, at = text[order], item[order], at[order]
+        # With the last of the pairs that a match needs in reach, the match is less than two item lengths away.
+        last = np.arange(len(at)) + self.hits[item] - 1
+        near = np.flatnonzero(last < len(at))
+        last = last[near]
+        near_enough = (text[near] == text[last]) & (item[near] == item[last]) & (at[last] - at[near] < 2 * self.sizes[item[near]])
+        near, last = near[near_enough], last[near_enough]
+        text, item, reach = text[near], item[near], 2 * self.sizes[item[near]]
+        low = np.maximum(at[near] - reach, words.bounds[text])
+        high = np.minimum(at[last] + reach + 1, words.bounds[text + 1])
+        new = np.ones(len(near), bool)
+        new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (low[1:] > high[:-1])
+        heads = np.flatnonzero(new)
+        tails = np.append(heads[1:], len(near))[: len(heads)] - 1
+        yield from zip(text[heads].tolist(), item[heads].tolist(), low[heads].tolist(), high[tails].tolist())
+
+
+def _search(items: Items):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            best: dict[tuple[int, int], tuple[int, int, int]] = {}
             for first, _, words in sliced_words(batch["text"], PLAIN):
-                starts, hashes = words.runs(SEED)
-                at, number = items.find(hashes)
-                text = np.searchsorted(words.bounds, starts[at], "right") - 1
-                for k in np.unique(text):
-                    low, high = words.bounds[k : k + 2]
-                    own = text == k
-                    for item, *match in _align_document(items, words.hashes[low:high], starts[at[own]] - low, number[own], least):
-                        rows.append((batch["doc_id"][first + int(k)].as_py(), items.ids[item], *match))
-            if rows:
+                for text, item, low, high in items.places(words):
+                    wanted, part = items.words[item], words.hashes[low:high]
+                    score, end = align(wanted, part)
+                    if score >= items.least[item] and score > best.get((first + text, item), (0,))[0]:
+                        length = align(wanted[::-1], part[:end][::-1])[1]
+                        end += low - int(words.bounds[text])
+                        best[first + text, item] = (score, end - length, end)
+            if best:
+                rows = [(batch["doc_id"][text].as_py(), items.ids[item], score / len(items.words[item]), *place) for (text, item), (score, *place) in best.items()]
                 types = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "item_id", "score", "first_word", "end_word"])
 
@@ -142,18 +150,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.5
     Returns one row per document and item that align with a ``score`` of
     ``least`` or more: ``doc_id``, ``item_id``, ``score`` (1: the whole item
     verbatim), and the words of the best place, ``first_word`` to ``end_word``
-    (exclusive). Null texts and items of fewer than SEED words match nothing.
+    (exclusive). At least LEAST_WORDS more words must match than differ, so
+    items of up to so many words are found verbatim only. Null texts and items
+    without words match nothing.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    tests = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).distinct()
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _comparable(F.col("text")).alias("text"))
+    tests = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), _comparable(F.col("text")).alias("text")).distinct()
     blocks = max(1, -(-tests.count() // BLOCK))
     found = []
     for block in range(blocks):
         own = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        items = Items(sorted(map(tuple, own.collect()), key=lambda r: (r[0] is None, r)))
-        counts = docs.mapInArrow(_count(items), "run long, documents long").groupBy("run").agg(F.sum("documents").alias("documents"))
-        items.keep_rare({r.run: r.documents for r in counts.collect()})
-        found.append(docs.mapInArrow(_search(items, least), "doc_id long, item_id long, score double, first_word long, end_word long"))
+        items = Items(sorted(map(tuple, own.collect()), key=lambda r: (r[0] is None, r)), least)
+        found.append(docs.mapInArrow(_search(items), "doc_id long, item_id long, score double, first_word long, end_word long"))
     return reduce(DataFrame.union, found)
 
 

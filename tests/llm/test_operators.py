@@ -177,12 +177,26 @@ def test_contamination(spark, docs):
     tests = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(edited).upper()), (3, None), (4, "one"), (5, "quite unlike all of the others here")], "item_id long, text string")
     found = find_contamination(docs, tests).collect()
     holders = {k for k, t in texts.items() if " ".join(item) in (t or "")}
-    assert {r.doc_id for r in found if r.score == 1} == holders
+    assert {r.doc_id for r in found if r.score == 1 and r.item_id != 4} == holders
     assert {(r.doc_id, r.item_id) for r in found} >= {(k, i) for k in holders for i in (1, 2)}
-    assert {r.item_id for r in found} == {1, 2}
+    assert {r.item_id for r in found} == {1, 2, 4}
+    assert {r.doc_id for r in found if r.item_id == 4} == {k for k, t in texts.items() if "one" in (t or "").split()}
     assert next(r for r in found if r.doc_id == 3 and r.item_id == 1)[3:] == (5, 25)
 
 
+def test_contamination_of_edited_copies(spark):
+    # Made-up passages: every fifth word replaced, beside a verbatim copy; every third word an extra one.
+    item = [f"Ñ{k}" for k in range(30)]
+    edited = ["x" if k % 5 == 4 else w.lower() for k, w in enumerate(item)]
+    extra = " ".join(w + " x" * (k % 4 == 3) for k, w in enumerate(item))
+    texts = [" ".join(["a", *edited, "b"]), " ".join(item), extra, "unlike the others"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tests = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    alone = find_contamination(docs.where("doc_id = 0"), tests).collect()
+    assert [(r.doc_id, r.score) for r in alone] == [(0, pytest.approx((24 - 5) / 30))]
+    assert {r.doc_id for r in find_contamination(docs, tests).collect()} == {0, 1, 2}
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     texts = ["a@b.c_d@e.f é 1.2.3.4.5.6.7.8 +1 (171) 555-2028", "4111 1111-1111 1111 x 999.1.1.1", None, "1 " * 2000]
