@@ -27,11 +27,13 @@ from termindex.llm.words import PLAIN, Words, sliced_words
 
 #: Least score of a match, as far as the item has so many words; test items looked for at once.
 LEAST_WORDS, BLOCK = 3, 5_000
+#: Characters of scripts that put no blanks between words; each counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
 
 
 def _comparable(text: Column) -> Column:
-    """A text without differences of case."""
-    return F.lower(F.upper(text.cast("string")))
+    """A text without differences of case, and with blanks around each character of UNSPACED."""
+    return F.regexp_replace(F.lower(F.upper(text.cast("string"))), UNSPACED, " $0 ")
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -147,6 +149,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.5
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; other columns are ignored. Case and ASCII marks do not matter.
+    In scripts without blanks between words, each character is a word.
     Returns one row per document and item that align with a ``score`` of
     ``least`` or more: ``doc_id``, ``item_id``, ``score`` (1: the whole item
     verbatim), and the words of the best place, ``first_word`` to ``end_word``

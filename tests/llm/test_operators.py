@@ -197,6 +197,14 @@ def test_contamination_of_edited_copies(spark):
     assert {r.doc_id for r in find_contamination(docs, tests).collect()} == {0, 1, 2}
 
 
+def test_contamination_by_short_items_and_scripts_without_blanks(spark):
+    texts = ["前文今天天气很好我们去公园后文", "the red fox ran", "the fox is red", "天气"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tests = spark.createDataFrame([(1, "今天天气很好我们去公园"), (2, "Red fox"), (3, "")], "item_id long, text string")
+    found = {tuple(r) for r in find_contamination(docs, tests).collect()}
+    assert found == {(0, 1, 1.0, 2, 13), (1, 2, 1.0, 1, 3)}
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     texts = ["a@b.c_d@e.f é 1.2.3.4.5.6.7.8 +1 (171) 555-2028", "4111 1111-1111 1111 x 999.1.1.1", None, "1 " * 2000]
