@@ -170,6 +170,16 @@ def test_licenses(spark):
     assert 0.9 < found[1].score < 1 and found[4].score == 0
 
 
+def test_toxicity_from_few_examples_and_short_words(spark):
+    # Made-up labels: "bad" stands for an insult.
+    texts = {k: f"a {'bad' if k % 2 else 'red'} cat no {k % 7}" for k in range(40)}
+    docs = spark.createDataFrame([*texts.items(), (100, "so bad"), (101, "so red")], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in texts], "doc_id long, toxic int")
+    found = {r.doc_id: r for r in toxicity_scores(docs, labels).collect()}
+    assert all(found[k].predicted == k % 2 for k in texts)
+    assert found[100].score > 0.9 and found[101].score < 0.1 and len(found[100].evidence) == 15
+
+
 def test_contamination(spark, docs):
     texts = _texts_of(docs)
     item = texts[3].split(" ")[5:25]
