@@ -51,7 +51,7 @@ def _searches() -> list[tuple]:
     found = []
     for label, notice in NOTICES.items():
         edits = int(len(notice) * EDITS_PER_CHARACTER)
-        pattern = regex.compile(rb"(?b)(?<= )(?:%b){e<=%d}(?= )" % (regex.escape(notice.encode(), literal_spaces=True), edits))
+        pattern = regex.compile(rb"(?e)(?<= )(?:%b){e<=%d}(?= )" % (regex.escape(notice.encode(), literal_spaces=True), edits))
         found.append((label, len(notice), edits, _cut(notice.encode(), edits + 1), pattern))
     return found
 

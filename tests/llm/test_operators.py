@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from termindex.llm.components import connected_components
 from termindex.llm.contamination import find_contamination, remove_contaminated
-from termindex.llm.licenses import license_report
+from termindex.llm.licenses import license_report, scan_licenses
 from termindex.llm.mixing import mix_sources, mixed_documents
 from termindex.llm.near_duplicates import keep_one_of_each, near_duplicates
 from termindex.llm.personal_data import personal_data_report
@@ -170,6 +170,13 @@ def test_licenses(spark):
     assert 0.9 < found[1].score < 1 and found[4].score == 0
 
 
+def test_adjacent_license_notices(spark):
+    # The first notice is misspelt for the test.
+    docs = spark.createDataFrame([(1, "all rigts reserved x all rights reserved")], "doc_id long, text string")
+    found = [m for m in scan_licenses(docs).first().matches if not m.exact]
+    assert [(m.label, m.first_word, m.n_words, m.edits) for m in found] == [("reserved", 0, 3, 1), ("reserved", 4, 3, 0)]
+
+
 def test_toxicity_from_few_examples_and_short_words(spark):
     # Made-up labels: "bad" stands for an insult.
     texts = {k: f"a {'bad' if k % 2 else 'red'} cat no {k % 7}" for k in range(40)}
