@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from termindex.sources.storage import new_run_dir, stage
 
 #: Longest vectors that set the thresholds; vectors looked at together; queries and vectors in a block.
-HEAD, STEP, QUERY_BLOCK, VECTOR_BLOCK = 1024, 512, 1024, 4096
+#: Up to 1000 rows of a window, Spark lets each partition first keep only its own (windowGroupLimitThreshold).
+HEAD, STEP, QUERY_BLOCK, VECTOR_BLOCK = 1000, 512, 1024, 4096
 
 _BLOCK = "size int, ids array<long>, cells array<long>"
 

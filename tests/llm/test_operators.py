@@ -23,7 +23,7 @@ from termindex.llm.queries import tokenizer_file
 from termindex.llm.repeated_passages import passage_report
 from termindex.llm.token_files import Encoder, TokenFile, read_token_summary, write_token_files
 from termindex.llm.toxicity import toxicity_scores
-from termindex.llm.vector_search import largest_products
+from termindex.llm.vector_search import HEAD, largest_products
 
 SCHEMA = "doc_id long, text string, source string, score double, size string, statistics int"
 
@@ -161,6 +161,10 @@ def test_vectors(spark):
     assert found == expected
 
 
+def test_longest_vectors_are_limited_before_the_window(spark):
+    assert int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")) >= HEAD
+
+
 def test_licenses(spark):
     texts = ["All  rights-reserved! x CC BY", "Licensed under the Apach License, Version 2.0", None, "", "accc bye"]
     found = license_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
