@@ -236,6 +236,16 @@ def test_personal_data(spark):
     assert "card:0:19" in found[1].spans.split(",")
 
 
+def test_personal_data_in_wider_patterns(spark):
+    # Made-up numbers.
+    texts = ["4111 1111 1111 1111 5500 0000 0000 0004", "call (030) 1234-5678 now", "or 212-555-0147."]
+    rows = [(k, texts[k % 3]) for k in range(90)]
+    found = {r.doc_id: r for r in personal_data_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {"card:0:19", "card:20:39"} <= set(found[0].spans.split(","))
+    assert "phone:5:20" in found[1].spans.split(",") and "phone:3:15" in found[2].spans.split(",")
+    assert [(r.n_card, r.n_phone) for r in found.values()] == [(0, 0)] * 90
+
+
 @pytest.mark.parametrize(("score", "label"), [(quality_scores, "quality"), (toxicity_scores, "toxic")])
 def test_held_out_accuracy(spark, data_dir, score, label):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
