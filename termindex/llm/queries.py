@@ -11,13 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termindex.llm.clustering import cluster_vectors
 from termindex.llm.contamination import find_contamination
 from termindex.llm.licenses import license_report
 from termindex.llm.mixing import mix_sources
 from termindex.llm.near_duplicates import near_duplicates
 from termindex.llm.personal_data import personal_data_report
+from termindex.llm.pieces import decode_documents, encode_documents
 from termindex.llm.quality import quality_scores
 from termindex.llm.repeated_passages import passage_report
+from termindex.llm.resampling import importance_sample
 from termindex.llm.token_files import read_token_summary, write_token_files
 from termindex.llm.toxicity import toxicity_scores
 from termindex.llm.vector_search import largest_products
@@ -35,6 +38,12 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
         return file.read()
 
 
+def piece_model(name: str = "piece_bpe_32k.model") -> bytes:
+    """Content of a SentencePiece model in the folder TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def quality(spark: SparkSession, tables: str) -> DataFrame:
     """Quality score of every document."""
     return quality_scores(read(spark, tables, "documents"), read(spark, tables, "labels"))
@@ -85,3 +94,21 @@ def token_ids(spark: SparkSession, tables: str) -> DataFrame:
     folder = new_run_dir(spark, "tokens")
     shards = write_token_files(read(spark, tables, "documents"), folder, tokenizer_file())
     return read_token_summary(spark, folder, shards)
+
+
+def resampled(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of all documents, drawn for their likeness to the benchmark, with weights and scores of all."""
+    return importance_sample(read(spark, tables, "documents"), read(spark, tables, "benchmark"), percent=10, longest=1)
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Nearest of 16 centroids for every vector."""
+    return cluster_vectors(read(spark, tables, "embeddings"))
+
+
+def piece_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Number and digest of the SentencePiece ids of every document, and digest of the text they decode to."""
+    model = piece_model()
+    decoded = decode_documents(encode_documents(read(spark, tables, "documents"), model), model)
+    ids = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids.alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
