@@ -4,9 +4,8 @@
 row per posting. Statistics are aggregated from them with partial (map-side)
 aggregation at both levels, so a word that occurs everywhere or a document
 that holds a third of the corpus never concentrates raw rows in one task.
-Only outputs that are one row per word with all of its postings (posting lists
-and index records) build a per-word array; reports are written posting by
-posting.
+Only tables with one row per word and all of its postings build a per-word
+array; index and report records are written posting by posting.
 """
 
 from __future__ import annotations
@@ -80,20 +79,11 @@ def postings_in_record_order(tf: DataFrame) -> DataFrame:
     ).sortWithinPartitions("record_key", "doc")
 
 
-def index_entries_in_record_order(tf: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Index entries range-partitioned and sorted in record order.
+def with_totals(postings: DataFrame) -> DataFrame:
+    """Postings in record order with ``term_cf`` and ``term_df``, the totals of their word, on every one.
 
-    Grouping on the record key itself lets one range shuffle serve both the
-    per-word aggregation and the global order of the written records, instead
-    of a hash shuffle for the aggregate followed by a range shuffle of the much
-    larger rendered records.
+    A word's postings pass through a buffer that spills to disk; their order
+    and partitions stay.
     """
-    keyed = tf.withColumn("record_key", record_order(F.col("term")))
-    # Without a fixed count, adaptive execution may merge small range partitions.
-    ranged = keyed.repartitionByRange(partitions, "record_key") if partitions else keyed.repartitionByRange("record_key")
-    # The word is determined by its record key, so grouping on both adds no
-    # split and keeps the word without a first() aggregate.
-    entries = ranged.groupBy("record_key", "term").agg(*_statistics(tf), _postings())
-    return entries.sortWithinPartitions("record_key").select(
-        "record_key", "term", "cf", "df", (F.col("cf") / F.col("df")).alias("avg_tf"), "postings"
-    )
+    word = Window.partitionBy("record_key")
+    return postings.withColumns({"term_cf": F.sum("tf").over(word), "term_df": F.count(F.lit(1)).over(word)})

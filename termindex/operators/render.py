@@ -23,24 +23,13 @@ from termindex.functions.numbers import (
 REPORT_RECORD_END = "].\n"
 
 
-def _joined(postings: F.Column, render) -> F.Column:
-    return F.array_join(F.transform(postings, render), "")
+def _posting(doc: F.Column, tf: F.Column) -> F.Column:
+    return F.concat(doc, F.lit(":"), tf.cast("string"), F.lit(";"))
 
 
 def postings_text(postings: F.Column) -> F.Column:
     """Postings as ``doc:tf;`` repeated, in the order of the array."""
-    return _joined(postings, lambda p: F.concat(p["doc"], F.lit(":"), p["tf"].cast("string"), F.lit(";")))
-
-
-def index_line() -> F.Column:
-    """The index record of an entry with ``term, avg_tf, postings``."""
-    return F.concat(
-        F.col("term"),
-        F.lit("\t"),
-        two_decimals_half_even(F.col("avg_tf")),
-        F.lit(",\t"),
-        postings_text(F.col("postings")),
-    )
+    return F.array_join(F.transform(postings, lambda p: _posting(p["doc"], p["tf"])), "")
 
 
 def _report_posting(doc: F.Column, tf: F.Column) -> F.Column:
@@ -59,10 +48,21 @@ def _report_total() -> F.Column:
     )
 
 
-def report_line() -> F.Column:
-    """The report record of an entry with ``term, cf, df, postings``."""
-    postings = _joined(F.col("postings"), lambda p: _report_posting(p["doc"], p["tf"]))
-    return F.concat(F.col("term"), F.lit("\t"), postings, _report_total())
+def index_text(postings: DataFrame) -> DataFrame:
+    """``text``: the index records cut into one piece per posting; put together, they are the whole index.
+
+    ``postings`` comes from ``with_totals``. A word's first piece opens its
+    record and its last one ends it with a line feed, so a word may stand in any
+    number of documents.
+    """
+    opening = F.concat("term", F.lit("\t"), two_decimals_half_even(F.col("term_cf") / F.col("term_df")), F.lit(",\t"))
+    return postings.select(
+        F.concat(
+            F.when(F.col("df") == 1, opening).otherwise(""),
+            _posting(F.col("doc"), F.col("tf")),
+            F.when(F.col("last"), "\n").otherwise(""),
+        ).alias("text")
+    )
 
 
 def report_text(postings: DataFrame) -> DataFrame:
@@ -82,16 +82,6 @@ def report_text(postings: DataFrame) -> DataFrame:
     )
 
 
-def index_lines(entries: DataFrame) -> DataFrame:
-    """``(term, line)`` index records from index entries."""
-    return entries.select("term", index_line().alias("line"))
-
-
-def report_lines(entries: DataFrame) -> DataFrame:
-    """``(term, line)`` report records from index entries."""
-    return entries.select("term", report_line().alias("line"))
-
-
 def export_lines(frequencies: DataFrame) -> DataFrame:
     """``(row_key, qualifier, line)`` export records from parsed cell frequencies."""
     return frequencies.select(

@@ -22,7 +22,7 @@ from termindex.operators import reports, search, sketches
 from termindex.operators import tokens as token_ops
 from termindex.operators import render
 from termindex.operators.render import REPORT_RECORD_END, postings_text
-from termindex.plans import incremental, jobs
+from termindex.plans import incremental, jobs, lookup
 from termindex.sources import storage
 from termindex.sources.tables import (
     read_corpus_files,
@@ -210,6 +210,12 @@ def export_properties_job(spark: SparkSession, tables: str) -> DataFrame:
     return _export(spark, tables, "properties")
 
 
+def index_lookup_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the index with its directory, and return the directory."""
+    run = storage.new_run_dir(spark, "index-lookup")
+    return lookup.index_with_directory_job(index_corpus(spark, tables), f"{run}/index", f"{run}/directory")
+
+
 # -- the term table ----------------------------------------------------------
 
 CELL_FREQUENCY_FAMILY = "properties"
@@ -445,14 +451,15 @@ def drop_stop_terms(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def index_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """``(term, line)``: the index records of the landed corpus, rendered but not written."""
-    return render.index_lines(index_ops.index_entries(landed_term_frequency(spark, tables)))
+    """``(term, line)``: the index records of the landed corpus, written as text without a term table."""
+    out = f"{storage.new_run_dir(spark, 'index-lines')}/index"
+    jobs.index_records_job(index_corpus(spark, tables), out)
+    return _term_and_line(read_lines(spark, out))
 
 
 def report_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """``(term, line)``: the report records of the landed corpus, rendered but not written."""
-    tf = jobs.filtered_term_frequency(report_corpus(spark, tables))
-    return render.report_lines(index_ops.index_entries(tf))
+    """``(term, line)``: the report records of the landed corpus, as the report job writes them."""
+    return report_job(spark, tables)
 
 
 def export_lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -29,13 +29,8 @@ from pyspark.sql import functions as F
 from termindex.functions.text import DOC_SUFFIX_CHARS, doc_name
 from termindex.operators import cells as cell_ops
 from termindex.operators.corpus import load_corpus
-from termindex.operators.index import (
-    index_entries_in_record_order,
-    postings_in_record_order,
-    term_frequency,
-    term_statistics,
-)
-from termindex.operators.render import export_lines, index_lines, report_text
+from termindex.operators.index import postings_in_record_order, term_frequency, term_statistics, with_totals
+from termindex.operators.render import export_lines, index_text, report_text
 from termindex.operators.tokens import (
     DEFAULT_STOP_TERMS,
     drop_ascii_led,
@@ -44,7 +39,7 @@ from termindex.operators.tokens import (
 )
 from termindex.sources import storage
 from termindex.sources.term_table import read_term_table, scan_family, write_term_table
-from termindex.sources.text_sink import check_absent, write_lines
+from termindex.sources.text_sink import check_absent, write_lines, write_text
 
 
 def corpus_from_lines(lines: DataFrame, strip_chars: int = DOC_SUFFIX_CHARS) -> DataFrame:
@@ -79,8 +74,7 @@ def filtered_term_frequency(corpus: DataFrame, stop_terms: Iterable[str] | DataF
 
 def write_index(tf: DataFrame, output: str) -> None:
     """Write ordered index records of ``(term, doc, tf)`` counts to ``output``."""
-    entries = index_entries_in_record_order(tf)
-    write_lines(index_lines(entries), output, presorted=True)
+    write_text(index_text(with_totals(postings_in_record_order(tf))), output)
 
 
 def write_report(tf: DataFrame, output: str) -> None:

@@ -535,3 +535,16 @@ SELECT term, count(*) AS cf, count(DISTINCT doc) AS df,
        count(DISTINCT doc) FILTER (NOT withdrawn) AS df_left
 FROM counted GROUP BY term HAVING bool_or(withdrawn)"""
 )
+
+# Records as index_job writes them, each followed by one line feed, in record order.
+INDEX_LOOKUP = (
+    "WITH"
+    + LOADED
+    + ","
+    + INDEX
+    + f""",
+records AS (SELECT term, octet_length(encode({INDEX_LINE})) + 1 AS bytes FROM rendered)
+SELECT term, coalesce(sum(bytes) OVER (ORDER BY term || '#' ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS start,
+       bytes::BIGINT AS bytes
+FROM records"""
+)

@@ -15,7 +15,7 @@ from termindex.sources.tables import (
     table_path,
 )
 from termindex.sources.term_table import current_snapshot, read_term_table, write_term_table
-from termindex.sources.text_sink import read_lines, write_lines
+from termindex.sources.text_sink import read_lines, read_range, write_lines, write_text
 
 __all__ = [
     "CORPUS_FILES_SCHEMA",
@@ -28,11 +28,13 @@ __all__ = [
     "read_corpus_lines",
     "read_documents",
     "read_lines",
+    "read_range",
     "read_stop_terms",
     "read_term_cells",
     "read_term_table",
     "read_text_files",
     "table_path",
     "write_lines",
+    "write_text",
     "write_term_table",
 ]

@@ -7,8 +7,10 @@ cluster names in ``spark.checkpoint.dir``, which every executor can reach.
 
 from __future__ import annotations
 
+import re
 import uuid
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,6 +21,35 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, which a path without one takes from Spark's settings."""
+    fs, hpath = _fs_path(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
+def arrow_file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The pyarrow file system of a qualified path, and the path within it, for use inside tasks."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "/", path)))
+
+
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """Sizes of the files of a written output (or of the one file ``path``), in order of their names."""
+    fs, hpath = _fs_path(spark, path)
+    found = [status for status in fs.listStatus(hpath) if status.isFile() and status.getPath().getName()[0] not in "_."]
+    return {f.getPath().toString(): f.getLen() for f in sorted(found, key=lambda f: f.getPath().getName())}
+
+
+def first_bytes(spark: SparkSession, path: str, size: int, start: int = 0) -> bytes:
+    """Up to ``size`` bytes of a file from byte ``start`` on."""
+    fs, hpath = _fs_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        stream.seek(start)
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))

@@ -65,6 +65,7 @@ CHECKED = {
     "ranked_search_job": reference_sql.RANKED_SEARCH,
     "collocations_job": reference_sql.COLLOCATIONS,
     "index_withdrawal_job": reference_sql.INDEX_WITHDRAWAL,
+    "index_lookup_job": reference_sql.INDEX_LOOKUP,
 }
 
 
