@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termindex.llm.tables import without
 from termindex.llm.words import PLAIN, Words, sliced_words
 
 #: Least score of a match, as far as the item has so many words; test items looked for at once.
@@ -170,5 +171,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.5
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that hold no test item."""
-    removed = find_contamination(docs, benchmark, least).select(F.col("doc_id").alias("removed")).distinct()
-    return docs.join(removed, F.col("doc_id") == F.col("removed"), "left_anti")
+    return without(docs, find_contamination(docs, benchmark, least).select("doc_id"))

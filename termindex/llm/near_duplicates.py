@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termindex.llm.components import connected_components
+from termindex.llm.tables import without
 from termindex.llm.words import LOWER, Words, mix, sliced_words
 from termindex.sources.storage import new_run_dir, stage
 
@@ -281,5 +282,4 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
 
 def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, without near duplicates of a smaller doc_id."""
-    removed = near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("removed")).distinct()
-    return docs.join(removed, F.col("doc_id") == F.col("removed"), "left_anti")
+    return without(docs, near_duplicates(docs, percent).where("not kept").select("doc_id"))
