@@ -119,6 +119,8 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: in
     ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller vec_id.
     Vectors that are null, empty or hold null or non-finite components take no
     part, nor do rows without a vec_id. Only vectors of equal size are compared.
+    Repeated rows count once; of different vectors under one vec_id, the
+    shortest counts, and of these the one with the smallest components.
     """
     folder = new_run_dir(vectors.sparkSession, "vectors")
     sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
@@ -128,6 +130,8 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: in
         F.transform("embedding", lambda x: F.floor(scale * x.cast("double")).cast("long")).alias("cells"),
         is_query.alias("query"),
     )
+    # Rows that share an id would take several places among the answers.
+    rows = rows.groupBy("vec_id").agg(F.min(F.struct("size", "cells")).alias("v"), F.max("query").alias("query")).select("vec_id", "v.*", "query")
     length = F.aggregate("cells", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     rows = stage(rows.withColumn("length", length), f"{folder}/rows")
 
