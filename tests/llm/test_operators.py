@@ -144,8 +144,10 @@ def test_mix(docs):
     below = [s for s in target if target[s] < 2 * sizes[s] - 1e-6]
     weight = dict(zip([*sorted(s for s in sizes if s), None], (5, 2, 1, 5, 2)))
     assert len({round(target[s] / weight[s], 3) for s in below}) <= 1
-    assert all(abs(taken[s] - target[s]) <= 1 for s in target)
-    assert rows == mix_sources(docs.repartition(5)).collect()
+    # The document in transit is taken to a piece of 16 words.
+    assert all(abs(taken[s] - target[s]) <= 16 * len(target) for s in target)
+    assert sum(taken.values()) == round(sum(target.values()))
+    assert sorted(map(str, rows)) == sorted(map(str, mix_sources(docs.repartition(5)).collect()))
 
 
 def test_vectors(spark):
@@ -253,6 +255,32 @@ def test_held_out_accuracy(spark, data_dir, score, label):
     assert sum(r.predicted == r[label] for r in rows) >= 0.95 * len(rows)
 
 
+def test_extra_columns_with_any_name(spark):
+    # Made-up texts, all alike.
+    names = ["doc_id", "text", "source", "removed", "Removed_", "mixed_id", "mixed_copies"]
+    docs = spark.createDataFrame([(k, "a b c d e f g h", "s", 1, 2, 3, 4) for k in range(4)], names)
+    tests = spark.createDataFrame([(1, "c d e f")], "item_id long, text string")
+    assert [tuple(r) for r in keep_one_of_each(docs).collect()] == [(0, "a b c d e f g h", "s", 1, 2, 3, 4)]
+    assert remove_contaminated(docs, tests).count() == 0
+    assert mixed_documents(docs).columns == names and mixed_documents(docs).count() == 6
+
+
+def test_different_texts_under_one_id(spark):
+    long, other = " ".join(map(str, range(60))), " ".join(map(str, range(30, 45)))
+    rows = [(1, long), (1, "x " + other), (2, other), (3, long), (3, "y")]
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame(order, "doc_id long, text string")
+        found = sorted((r.doc_id, r.n_words, r.n_removed) for r in passage_report(docs, 10).collect())
+        assert found == [(1, 16, 0), (1, 60, 0), (2, 15, 15), (3, 1, 0), (3, 60, 60)]
+
+
+def test_vectors_stored_twice(spark):
+    rows = [(k, [float(k % 7), 1.0]) for k in range(60)]
+    plain, twice = (spark.createDataFrame(r, "vec_id long, embedding array<double>") for r in (rows, rows * 2))
+    answers = [sorted(map(tuple, largest_products(t, F.col("vec_id") % 50 == 0).collect())) for t in (plain, twice)]
+    assert answers[0] == answers[1] and len(answers[0]) == 10
+
+
 def test_odd_and_empty_tables(spark, odd):
     labels = spark.createDataFrame([(1, 1, 0), (None, 0, 1), (1, None, None)], "doc_id long, quality int, toxic int")
     tests = spark.createDataFrame([(None, "a b c d")], "item_id long, text string")
@@ -262,7 +290,7 @@ def test_odd_and_empty_tables(spark, odd):
             assert quality_scores(table, known).count() == n
             assert toxicity_scores(table, known).count() == n
         for report in (near_duplicates, passage_report, license_report, personal_data_report):
-            assert report(table).count() >= n
+            assert report(table).count() == n
         assert mix_sources(table).count() == n
         assert find_contamination(table, tests).count() == 0
         for keep in (lambda d: keep_quality(d, labels), keep_one_of_each, lambda d: remove_contaminated(d, tests), mixed_documents):
