@@ -58,32 +58,22 @@ def index_entries(tf: DataFrame) -> DataFrame:
 
 
 def postings_in_record_order(tf: DataFrame) -> DataFrame:
-    """``(record_key, term, doc, tf, cf, df, last)``: postings range-partitioned in record order.
+    """``(record_key, term, doc, tf, place, cf, df)``: postings range-partitioned in record order.
 
-    Within a word the postings stand in byte order of document name. ``cf`` and
-    ``df`` count up to the posting, so on the ``last`` one they are the word's
-    totals. A word's postings are sorted with spill and never gathered in an
-    array, so a word may stand in any number of documents.
+    Within a word the postings stand in byte order of document name, ``place``
+    counts them from 1, and ``cf`` and ``df`` are the word's totals. A word's
+    postings are sorted and totalled in buffers that spill to disk and never
+    gathered in an array, so a word may stand in any number of documents.
     """
     keyed = tf.withColumn("record_key", record_order(F.col("term"))).repartitionByRange("record_key")
     word = Window.partitionBy("record_key").orderBy("doc")
-    so_far = word.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return keyed.select(
         "record_key",
         "term",
         "doc",
         "tf",
-        F.sum("tf").over(so_far).alias("cf"),
-        F.count(F.lit(1)).over(so_far).alias("df"),
-        F.lead(F.lit(False), 1, True).over(word).alias("last"),
+        F.row_number().over(word).alias("place"),
+        F.sum("tf").over(whole).alias("cf"),
+        F.count(F.lit(1)).over(whole).alias("df"),
     ).sortWithinPartitions("record_key", "doc")
-
-
-def with_totals(postings: DataFrame) -> DataFrame:
-    """Postings in record order with ``term_cf`` and ``term_df``, the totals of their word, on every one.
-
-    A word's postings pass through a buffer that spills to disk; their order
-    and partitions stay.
-    """
-    word = Window.partitionBy("record_key")
-    return postings.withColumns({"term_cf": F.sum("tf").over(word), "term_df": F.count(F.lit(1)).over(word)})

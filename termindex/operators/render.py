@@ -51,16 +51,16 @@ def _report_total() -> F.Column:
 def index_text(postings: DataFrame) -> DataFrame:
     """``text``: the index records cut into one piece per posting; put together, they are the whole index.
 
-    ``postings`` comes from ``with_totals``. A word's first piece opens its
+    ``postings`` comes from ``postings_in_record_order``. A word's first piece opens its
     record and its last one ends it with a line feed, so a word may stand in any
     number of documents.
     """
-    opening = F.concat("term", F.lit("\t"), two_decimals_half_even(F.col("term_cf") / F.col("term_df")), F.lit(",\t"))
+    opening = F.concat("term", F.lit("\t"), two_decimals_half_even(F.col("cf") / F.col("df")), F.lit(",\t"))
     return postings.select(
         F.concat(
-            F.when(F.col("df") == 1, opening).otherwise(""),
+            F.when(F.col("place") == 1, opening).otherwise(""),
             _posting(F.col("doc"), F.col("tf")),
-            F.when(F.col("last"), "\n").otherwise(""),
+            F.when(F.col("place") == F.col("df"), "\n").otherwise(""),
         ).alias("text")
     )
 
@@ -75,9 +75,9 @@ def report_text(postings: DataFrame) -> DataFrame:
     posting = F.substring_index(_report_posting(F.col("doc"), F.col("tf")), "\n", -1)
     return postings.select(
         F.concat(
-            F.when(F.col("df") == 1, F.concat("term", F.lit("\t\n"))).otherwise(""),
+            F.when(F.col("place") == 1, F.concat("term", F.lit("\t\n"))).otherwise(""),
             posting,
-            F.when(F.col("last"), _report_total()).otherwise(""),
+            F.when(F.col("place") == F.col("df"), _report_total()).otherwise(""),
         ).alias("line")
     )
 

@@ -18,7 +18,7 @@ from termindex.functions.text import DOC_SUFFIX_CHARS
 from termindex.operators import cells as cell_ops
 from termindex.operators import corpus as corpus_ops
 from termindex.operators import index as index_ops
-from termindex.operators import reports, search, sketches
+from termindex.operators import reports, running_text, search, sketches, topics
 from termindex.operators import tokens as token_ops
 from termindex.operators import render
 from termindex.operators.render import REPORT_RECORD_END, postings_text
@@ -417,6 +417,20 @@ def collocations_job(spark: SparkSession, tables: str) -> DataFrame:
     return search.collocations(counts)
 
 
+def unsegmented_search_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every row key of the term table in the running text, beside its occurrences as a word."""
+    corpus = index_corpus(spark, tables)
+    keys = read_term_cells(spark, table_path(tables, "term_cells")).select("row_key")
+    hits = running_text.hits_in_running_text(corpus, keys)
+    words = token_ops.token_occurrences(corpus, keep=()).groupBy("term").agg(F.count(F.lit(1)).alias("word_hits"))
+    return hits.join(words, "term", "left").select(F.col("term").alias("row_key"), "hits", F.coalesce("word_hits", F.lit(0)).alias("word_hits"), "docs")
+
+
+def document_topics_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The themes of the landed corpus and every document's share of them."""
+    return topics.document_topics(_saved_term_frequency(spark, tables))
+
+
 # -- single steps of the index, each over the whole landed corpus ------------
 
 

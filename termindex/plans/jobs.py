@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from termindex.functions.text import DOC_SUFFIX_CHARS, doc_name
 from termindex.operators import cells as cell_ops
 from termindex.operators.corpus import load_corpus
-from termindex.operators.index import postings_in_record_order, term_frequency, term_statistics, with_totals
+from termindex.operators.index import postings_in_record_order, term_frequency, term_statistics
 from termindex.operators.render import export_lines, index_text, report_text
 from termindex.operators.tokens import (
     DEFAULT_STOP_TERMS,
@@ -74,7 +74,7 @@ def filtered_term_frequency(corpus: DataFrame, stop_terms: Iterable[str] | DataF
 
 def write_index(tf: DataFrame, output: str) -> None:
     """Write ordered index records of ``(term, doc, tf)`` counts to ``output``."""
-    write_text(index_text(with_totals(postings_in_record_order(tf))), output)
+    write_text(index_text(postings_in_record_order(tf)), output)
 
 
 def write_report(tf: DataFrame, output: str) -> None:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from termindex.operators.index import postings_in_record_order, with_totals
+from termindex.operators.index import postings_in_record_order
 from termindex.plans import jobs
 from termindex.plans.lookup import index_with_directory_job, look_up
 from termindex.sources import read_lines, read_range, write_text
@@ -34,7 +34,7 @@ def test_failed_write_leaves_nothing(spark, scratch):
 def test_a_word_in_every_document(spark, scratch):
     docs = [(f"d{k:05d}", "all all" if k % 2 else "all b") for k in range(20_000)]
     corpus = spark.createDataFrame(docs, "doc string, text string")
-    assert "collect_list" not in with_totals(postings_in_record_order(jobs.corpus_term_frequency(corpus)))._jdf.queryExecution().toString()
+    assert "collect_list" not in postings_in_record_order(jobs.corpus_term_frequency(corpus))._jdf.queryExecution().toString()
     jobs.index_records_job(corpus, f"{scratch}/index")
     postings = "".join(f"{doc}:{text.count('all')};" for doc, text in docs)
     rare = "".join(f"{doc}:1;" for doc, _ in docs[::2])
