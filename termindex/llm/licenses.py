@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -36,7 +37,7 @@ EDITS_PER_CHARACTER = 0.1
 
 _WORD_BYTES = PLAIN.tobytes()
 
-_MATCH = "label string, first_word long, n_words long, edits int, exact boolean"
+_MATCH = "label string, first_word long, n_words long, n_chars int, edits int, exact boolean"
 _RESULT = f"doc_id long, n_words long, matches array<struct<{_MATCH.replace(' ', ':').replace(',:', ',')}>>"
 
 
@@ -51,8 +52,13 @@ def _searches() -> list[tuple]:
     found = []
     for label, notice in NOTICES.items():
         edits = int(len(notice) * EDITS_PER_CHARACTER)
-        pattern = regex.compile(rb"(?e)(?<= )(?:%b){e<=%d}(?= )" % (regex.escape(notice.encode(), literal_spaces=True), edits))
-        found.append((label, len(notice), edits, _cut(notice.encode(), edits + 1), pattern))
+        whole, shorter = (regex.escape(n.encode(), literal_spaces=True) for n in (notice, notice.rpartition(" ")[0]))
+        pattern = rb"(?:%b){e<=%d}(?= )" % (whole, edits)
+        # The library misses a notice whose last word is gone, so this is searched by itself.
+        gone = len(notice) - len(notice.rpartition(" ")[0])
+        if gone <= edits:
+            pattern += rb"|(?P<short>(?:%b){e<=%d})(?= )" % (shorter, edits - gone)
+        found.append((label, len(notice), edits, gone, _cut(notice.encode(), edits + 1), regex.compile(rb"(?e)(?<= )(?:%b)" % pattern)))
     return found
 
 
@@ -80,20 +86,23 @@ def find_notices(text: str) -> tuple[int, list[dict]]:
     """Number of words of a text, and every licence phrase and notice in it."""
     words = text.encode().translate(_WORD_BYTES).split()
     joined = b" %b " % b" ".join(words)
-    found = []
-    for label, phrase in PHRASES.items():
-        for at in _places(joined, b" %b " % phrase.encode()):
-            found.append({"label": label, "first_word": joined.count(b" ", 0, at), "n_words": phrase.count(" ") + 1, "edits": 0, "exact": True})
-    for label, length, edits, pieces, pattern in _searches():
+    places = [(label, at + 1, at + 1 + len(phrase), 0, True) for label, phrase in PHRASES.items() for at in _places(joined, b" %b " % phrase.encode())]
+    for label, length, edits, gone, pieces, pattern in _searches():
         for low, high in _regions(joined, length, edits, pieces):
             for match in pattern.finditer(joined, low, high):
-                first = joined.count(b" ", 0, match.start()) - 1
-                found.append({"label": label, "first_word": first, "n_words": match[0].strip().count(b" ") + 1, "edits": sum(match.fuzzy_counts), "exact": False})
-    return len(words), found
+                wrong = sum(match.fuzzy_counts) + gone * (match.lastgroup == "short")
+                places.append((label, match.start(), match.end(), wrong, False))
+    if not places:
+        return len(words), []
+    # The blank in front of each word.
+    blanks = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
+    first, after = (np.searchsorted(blanks, [place[k] for place in places]).tolist() for k in (1, 2))
+    names = ("label", "first_word", "n_words", "n_chars", "edits", "exact")
+    return len(words), [dict(zip(names, (label, a - 1, b - a + 1, end - start, edits, exact))) for (label, start, end, edits, exact), a, b in zip(places, first, after)]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    match = pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64()), ("edits", pa.int32()), ("exact", pa.bool_())])
+    match = pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64()), ("n_chars", pa.int32()), ("edits", pa.int32()), ("exact", pa.bool_())])
     for batch in batches:
         found = [find_notices(x.as_py() or "") for x in batch.column(1)]
         columns = [batch.column(0), pa.array((n for n, _ in found), pa.int64()), pa.array((m for _, m in found), pa.list_(match))]
@@ -106,7 +115,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Words
     are runs of ASCII letters and digits and non-ASCII characters, A-Z folded.
     Returns one row per input row: ``doc_id``, ``n_words`` and ``matches``,
-    each with its label, first word (from 0), length in words, edits, and
+    each with its label, first word (from 0), length in words and bytes, edits, and
     whether it is one of the exact PHRASES. A null text has no words.
     """
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_scan, _RESULT)
@@ -121,7 +130,7 @@ def license_report(docs: DataFrame) -> DataFrame:
     """
     exact = F.filter("matches", lambda m: m["exact"])
     joined = lambda found: F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda m: m["label"]))), ",")
-    wrong = F.array_min(F.transform("matches", lambda m: m["edits"] / (8.0 * m["n_words"])))
+    wrong = F.array_min(F.transform("matches", lambda m: m["edits"] / m["n_chars"]))
     return scan_licenses(docs).select(
         "doc_id",
         "n_words",
