@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from termindex.llm.components import connected_components
 from termindex.llm.contamination import find_contamination, remove_contaminated
-from termindex.llm.licenses import license_report, scan_licenses
+from termindex.llm.licenses import NOTICES, find_notices, license_report, scan_licenses
 from termindex.llm.mixing import mix_sources, mixed_documents
 from termindex.llm.near_duplicates import keep_one_of_each, near_duplicates
 from termindex.llm.personal_data import personal_data_report
@@ -248,6 +248,85 @@ def test_personal_data_in_wider_patterns(spark):
     assert [(r.n_card, r.n_phone) for r in found.values()] == [(0, 0)] * 90
 
 
+def test_personal_data_among_other_numbers(spark):
+    # All addresses, numbers and keys are made up for the test.
+    draw = random.Random(11)
+    digits = lambda n: "".join(draw.choices("0123456789", k=n))
+
+    def card():
+        number = draw.choice("456") + digits(14)
+        total = sum(int(d) if k % 2 else sum(map(int, str(2 * int(d)))) for k, d in enumerate(number))
+        number += str(-total % 10)
+        return " ".join(number[k : k + 4] for k in range(0, 16, 4))
+
+    makers = {
+        "email": lambda: f"u{digits(3)}@mail{digits(2)}.org",
+        "ip": lambda: ".".join(str(draw.randrange(256)) for _ in range(4)),
+        "card": card,
+        "phone": lambda: draw.choice([f"+49 30 {digits(7)}", f"({draw.randrange(200, 999)}) 555-{digits(4)}", f"{draw.randrange(200, 999)}-555-{digits(4)}"]),
+        "secret": lambda: "key=" + "".join(draw.choices("abcdefXYZ0123456789", k=31)) + "7",
+    }
+    others = [lambda: f"20{digits(2)}-01-15 12:30", lambda: f"{digits(2)}.5", lambda: f"no. {digits(5)}", lambda: "plain words"]
+    rows, planted = [], []
+    for k in range(400):
+        text = ""
+        for kind in draw.sample([*makers, None, None], 4):
+            part = makers[kind]() if kind else draw.choice(others)()
+            start = len(text) + 4 * (kind == "secret")
+            planted += [(kind, k, f"{kind}:{start}:{len(text) + len(part)}")] * (kind is not None)
+            text += part + draw.choice([" and then ", ", ", "; see "])
+        rows.append((k, text))
+    rows.append((400, "on 2024-01-15 12:30 to 2024-02-16 13:45"))
+    found = {r.doc_id: r.spans.split(",") for r in personal_data_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[400] == [""]
+    for kind in makers:
+        caught = [span in found[k] for own, k, span in planted if own == kind]
+        assert sum(caught) >= 0.9 * len(caught), kind
+    for spans in found.values():
+        places = [(kind, int(a), int(b)) for kind, a, b in (s.split(":") for s in spans if s)]
+        assert not any(x != y and x[0] == y[0] and x[1] <= y[1] and y[2] <= x[2] for x in places for y in places)
+    assert sum(map(len, found.values())) < 1.1 * len(planted) + 20
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for k, x in enumerate(a, 1):
+        last, row[0] = row[0], k
+        for n, y in enumerate(b, 1):
+            last, row[n] = row[n], min(row[n] + 1, row[n - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_license_labels_equal_those_of_a_plain_search(spark):
+    # Notices are misspelt for the test.
+    draw = random.Random(12)
+    notices = {k: v for k, v in NOTICES.items() if len(v) < 52}
+    texts = []
+    for k in range(120):
+        text = list(draw.choice([*notices.values()]))
+        for _ in range(draw.randrange(7)):
+            text[draw.randrange(len(text))] = draw.choice(["", "x", "e", " ", "oo"])
+        texts.append(f"some {''.join(text)} more")
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for doc_id, n_words, matches in found:
+        words = texts[doc_id].split()
+        parts = [" ".join(words[a:b]) for a in range(len(words)) for b in range(a + 1, len(words) + 1)]
+        expected = {label for label, notice in notices.items() if any(abs(len(p) - len(notice)) < 6 and _edits(p, notice) <= len(notice) // 10 for p in parts)}
+        assert {m.label for m in matches if not m.exact} & set(notices) == expected
+        assert all(m.n_chars == len(" ".join(words[m.first_word : m.first_word + m.n_words])) for m in matches)
+
+
+def test_license_scan_takes_linear_time():
+    from time import process_time
+
+    times = []
+    for repeats in (4_000, 32_000):
+        start = process_time()
+        assert len(find_notices("all rights reserved x " * repeats)[1]) == 2 * repeats
+        times.append(process_time() - start)
+    assert times[1] < 24 * times[0]
+
+
 @pytest.mark.parametrize(("score", "label"), [(quality_scores, "quality"), (toxicity_scores, "toxic")])
 def test_held_out_accuracy(spark, data_dir, score, label):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
