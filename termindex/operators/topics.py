@@ -39,7 +39,7 @@ def document_topics(tf: DataFrame, topics: int = 10, seed: int = 1) -> DataFrame
     # Written once, since every step of the fit reads a part of them.
     vectors = storage.stage(counts.select("doc", vector("counts").alias("features")), storage.new_run_dir(spark, "topics"))
     # Few themes a document and few words a theme.
-    prior = {"docConcentration": [1 / topics] * topics, "topicConcentration": 0.05}
+    prior = {"docConcentration": [0.1] * topics, "topicConcentration": 0.05}
     model = LDA(k=topics, seed=seed, maxIter=40, subsamplingRate=0.3, learningOffset=10.0, **prior).fit(vectors)
     favoured = [(r.topic, " ".join(words[k] for k in r.termIndices)) for r in model.describeTopics(SHOWN).collect()]
     shares = model.transform(vectors).select("doc", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share"))
