@@ -138,10 +138,18 @@ class _Rule:
         return 100 * both >= self.percent * (len(a) + len(b) - both)
 
 
-def _verify_pairs(rule: _Rule):
+def _prune_pairs(rule: _Rule):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.take(pa.array(rule.survivors(_signatures(batch["signature_a"]), _signatures(batch["signature_b"]))))
+            rows = rule.survivors(_signatures(batch["signature_a"]), _signatures(batch["signature_b"]))
+            yield batch.select(["a", "b"]).take(pa.array(rows))
+
+    return run
+
+
+def _verify_pairs(rule: _Rule):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
             texts = pa.chunked_array([rows["text_a"], rows["text_b"]]).combine_chunks().dictionary_encode()
             codes, sets = texts.indices.to_numpy(), rule.sets(texts.dictionary)
             linked = [rule.linked(sets[a], sets[b]) for a, b in zip(codes[: rows.num_rows], codes[rows.num_rows :])]
@@ -150,6 +158,14 @@ def _verify_pairs(rule: _Rule):
     return run
 
 
+def _with_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the columns of ``rows`` for both documents of each pair, named after their side."""
+    for side in ("a", "b"):
+        own = rows.select(*(F.col(c).alias(f"{c}_{side}") for c in rows.columns))
+        pairs = pairs.join(own, F.col(side) == F.col(f"doc_id_{side}")).drop(f"doc_id_{side}")
+    return pairs
+
+
 def _groups(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.Table]:
     """Runs of rows that agree in ``names``, from rows sorted by them."""
     held, last = [], None
@@ -237,11 +253,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     involved = stage(involved.join(docs, "doc_id"), f"{folder}/involved")
 
     rule = _Rule(percent, shingle_words)
-    for side in ("a", "b"):
-        pairs = pairs.join(involved.select(*(F.col(c).alias(f"{c}_{side}") for c in involved.columns)), F.col(side) == F.col(f"doc_id_{side}"))
-    pairs = pairs.where(f"100 * least(n_shingles_a, n_shingles_b) >= {percent} * greatest(n_shingles_a, n_shingles_b)")
-    pairs = pairs.select("a", "b", "signature_a", "signature_b", "text_a", "text_b")
-    links = stage(pairs.mapInArrow(_verify_pairs(rule), "a long, b long"), f"{folder}/links")
+    sketched = _with_both(pairs, involved.select("doc_id", "n_shingles", "signature"))
+    sketched = sketched.where(f"100 * least(n_shingles_a, n_shingles_b) >= {percent} * greatest(n_shingles_a, n_shingles_b)")
+    # Only pairs that are left after this get their texts.
+    alike = sketched.select("a", "b", "signature_a", "signature_b").mapInArrow(_prune_pairs(rule), "a long, b long")
+    alike = stage(alike.distinct(), f"{folder}/alike")
+    links = stage(_with_both(alike, involved.select("doc_id", "text")).mapInArrow(_verify_pairs(rule), "a long, b long"), f"{folder}/links")
     reached = connected_components(links)
 
     parts = (
