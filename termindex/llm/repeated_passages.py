@@ -33,6 +33,7 @@ from termindex.llm.words import Words, sliced_words
 from termindex.sources.storage import new_run_dir, stage
 
 SEED = 6
+SEED_BITS = (1 << 31) - 1
 
 
 def _window_seeds(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,14 +67,17 @@ def _seeds(window: int):
     return run
 
 
-def _hashes(column: pa.Array, first: int, last: int) -> list[np.ndarray]:
-    return [np.asarray(x.values if x.is_valid else [], np.int64).view(np.uint64) for x in column.slice(first, last - first)]
+def _lists(column: pa.Array, first: int, last: int) -> list[np.ndarray]:
+    return [np.asarray(x.values if x.is_valid else [], np.int64) for x in column.slice(first, last - first)]
 
 
 def _repeating_windows(words: Words, shared: list[np.ndarray], window: int) -> tuple[np.ndarray, np.ndarray]:
-    """First words and hashes of the windows whose seed is one of ``shared``, the seeds that occur again in the corpus."""
+    """First words and hashes of the windows whose seed may be one of ``shared``, the seeds that occur again in the corpus.
+
+    Of seeds only SEED_BITS are compared. A few windows more do no harm.
+    """
     starts, _, seeds = _window_seeds(words, window)
-    starts = starts[np.isin(seeds, np.concatenate(shared))]
+    starts = starts[np.isin(seeds.view(np.int64) & SEED_BITS, np.concatenate(shared))]
     firsts, hashes = words.runs(window)
     return starts, hashes[np.searchsorted(firsts, starts)]
 
@@ -82,7 +86,7 @@ def _windows(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, words in sliced_words(batch["text"]):
-                starts, hashes = _repeating_windows(words, _hashes(batch["shared"], first, last), window)
+                starts, hashes = _repeating_windows(words, _lists(batch["shared"], first, last), window)
                 if len(starts):
                     text = np.searchsorted(words.bounds, starts, "right") - 1
                     ids = batch["doc_id"].slice(first, last - first).take(pa.array(text))
@@ -97,7 +101,7 @@ def _copied(words: Words, starts: np.ndarray, hashes: np.ndarray, own: list[np.n
     kept = np.zeros(len(starts), bool)
     for low, high, new in zip(cuts, cuts[1:], own):
         if len(new):
-            distinct, first = np.unique(hashes[low:high], return_index=True)
+            distinct, first = np.unique(hashes[low:high].view(np.int64), return_index=True)
             kept[low + first[np.isin(distinct, new)]] = True
     return starts[~kept]
 
@@ -112,7 +116,7 @@ def _remove(window: int):
             out: list[list] = [[], [], [], []]
             for first, last, words in sliced_words(batch["text"]):
                 copied = np.zeros(len(words.hashes) + 1, np.int64)
-                starts = _copied(words, *_repeating_windows(words, _hashes(batch["shared"], first, last), window), _hashes(batch["earliest"], first, last))
+                starts = _copied(words, *_repeating_windows(words, _lists(batch["shared"], first, last), window), _lists(batch["earliest"], first, last))
                 np.add.at(copied, starts, 1)
                 np.add.at(copied, starts + window, -1)
                 kept = np.cumsum(copied[:-1]) == 0
@@ -155,7 +159,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     again = seeds.groupBy("seed").agg(F.sum("places").alias("total")).where("total > 1")
     # Written first, so that the join has no aggregate in it and Spark can split a common seed.
     again = stage(again.select("seed"), f"{folder}/again")
-    shared = seeds.join(again, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("shared"))
+    shared = seeds.join(again, "seed").groupBy("doc_id").agg(F.collect_set(F.col("seed").bitwiseAND(SEED_BITS).cast("int")).alias("shared"))
     involved = stage(docs.join(shared, "doc_id"), f"{folder}/involved")
     passages = involved.mapInArrow(_windows(window), "passage long, doc_id long")
     earliest = passages.groupBy("passage").agg(F.min("doc_id").alias("doc_id"))
