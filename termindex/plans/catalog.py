@@ -18,7 +18,7 @@ from termindex.functions.text import DOC_SUFFIX_CHARS
 from termindex.operators import cells as cell_ops
 from termindex.operators import corpus as corpus_ops
 from termindex.operators import index as index_ops
-from termindex.operators import reports, running_text, search, sketches, topics
+from termindex.operators import leaks, related, reports, running_text, search, sketches, topics
 from termindex.operators import tokens as token_ops
 from termindex.operators import render
 from termindex.operators.render import REPORT_RECORD_END, postings_text
@@ -431,6 +431,17 @@ def document_topics_job(spark: SparkSession, tables: str) -> DataFrame:
     return topics.document_topics(_saved_term_frequency(spark, tables))
 
 
+def related_documents_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The five documents closest in vocabulary to every document."""
+    return related.related_documents(_saved_term_frequency(spark, tables))
+
+
+def benchmark_leak_report(spark: SparkSession, tables: str) -> DataFrame:
+    """For every benchmark item, how many documents hold it and how much of it."""
+    benchmark, documents = (spark.read.parquet(table_path(tables, name)).select(key, "text") for name, key in (("benchmark", "item_id"), ("documents", "doc_id")))
+    return leaks.benchmark_leaks(benchmark, documents)
+
+
 # -- single steps of the index, each over the whole landed corpus ------------
 
 

@@ -548,3 +548,52 @@ SELECT term, coalesce(sum(bytes) OVER (ORDER BY term || '#' ROWS BETWEEN UNBOUND
        bytes::BIGINT AS bytes
 FROM records"""
 )
+
+RELATED_DOCUMENTS = (
+    "WITH"
+    + LOADED
+    + ","
+    + INDEX
+    + r""",
+weights AS (
+  SELECT doc, term, tf * ln((SELECT count(DISTINCT doc) FROM tf) / df) AS weight FROM tf JOIN stats USING (term)
+),
+lengths AS (
+  SELECT doc, sqrt(sum(weight * weight)) AS length FROM weights GROUP BY doc HAVING length > 0
+),
+scores AS (
+  SELECT a.doc, b.doc AS related, round(sum(a.weight * b.weight) / any_value(m.length * n.length), 6) AS score
+  FROM weights a JOIN weights b ON a.term = b.term AND a.doc <> b.doc
+  JOIN lengths m ON m.doc = a.doc JOIN lengths n ON n.doc = b.doc
+  GROUP BY a.doc, b.doc
+)
+SELECT doc, CAST(row_number() OVER (PARTITION BY doc ORDER BY score DESC, related) AS INTEGER) AS rank, related, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 5"""
+)
+
+# Every run of 8 words of an item (all its words, if fewer) is searched in the
+# words of each document, joined by single spaces.
+BENCHMARK_LEAKS = r"""
+WITH items AS (
+  SELECT item_id, regexp_extract_all(lower(coalesce(min(text), '')), '[\p{L}\p{M}\p{Nd}]+') AS words
+  FROM benchmark GROUP BY item_id
+),
+runs AS (
+  SELECT item_id, len(words) AS size, least(8, len(words)) AS length, unnest(range(len(words) - least(8, len(words)) + 1)) AS start, words
+  FROM items WHERE len(words) > 0
+),
+texts AS (
+  SELECT doc_id, ' ' || array_to_string(regexp_extract_all(lower(text), '[\p{L}\p{M}\p{Nd}]+'), ' ') || ' ' AS text
+  FROM documents WHERE doc_id IS NOT NULL AND text IS NOT NULL
+),
+held AS (
+  SELECT DISTINCT item_id, doc_id, size, unnest(range(start, start + length)) AS place
+  FROM runs JOIN texts ON contains(texts.text, ' ' || array_to_string(words[start + 1 : start + length], ' ') || ' ')
+),
+shares AS (
+  SELECT item_id, doc_id, count(*) / any_value(size) AS share FROM held GROUP BY item_id, doc_id
+)
+SELECT items.item_id, count(share) AS documents, count(*) FILTER (share = 1) AS whole_documents, coalesce(max(share), 0) AS top_share
+FROM items LEFT JOIN shares ON items.item_id IS NOT DISTINCT FROM shares.item_id
+GROUP BY items.item_id"""

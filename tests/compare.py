@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("corpus_lines", "corpus_files", "term_cells", "stop_terms", "documents")
+TABLES = ("corpus_lines", "corpus_files", "term_cells", "stop_terms", "documents", "benchmark")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:

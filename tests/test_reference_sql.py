@@ -66,6 +66,8 @@ CHECKED = {
     "collocations_job": reference_sql.COLLOCATIONS,
     "index_withdrawal_job": reference_sql.INDEX_WITHDRAWAL,
     "index_lookup_job": reference_sql.INDEX_LOOKUP,
+    "related_documents_job": reference_sql.RELATED_DOCUMENTS,
+    "benchmark_leak_report": reference_sql.BENCHMARK_LEAKS,
 }
 
 
