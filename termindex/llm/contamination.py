@@ -9,8 +9,9 @@ most m - s + 1 unbroken stretches and hold at least s - 1 pairs of neighbouring
 words. Of an item's pairs, some that it shares with most other items are not
 looked up; each lowers the number of pairs that a place must hold by one.
 
-Test items are taken in blocks of BLOCK, so what the executors receive is
-bounded however many there are.
+Test items are taken in blocks of about BLOCK characters, so what the executors
+receive is bounded however many and however long they are. A block holds some
+tens of thousands of usual items, and the texts are read once for each block.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 from termindex.llm.tables import without
 from termindex.llm.words import PLAIN, Words, sliced_words
 
-#: Least score of a match, as far as the item has so many words; test items looked for at once.
-LEAST_WORDS, BLOCK = 3, 5_000
+#: Least score of a match, as far as the item has so many words; characters of test items looked for at once.
+LEAST_WORDS, BLOCK = 3, 8_000_000
 #: Characters of scripts that put no blanks between words; each counts as a word.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
 
@@ -160,7 +161,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.5
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _comparable(F.col("text")).alias("text"))
     tests = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), _comparable(F.col("text")).alias("text")).distinct()
-    blocks = max(1, -(-tests.count() // BLOCK))
+    size = tests.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = max(1, -(-size // BLOCK))
     found = []
     for block in range(blocks):
         own = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)

@@ -1,8 +1,9 @@
 """Exact search for the largest inner products.
 
-Vectors are packed into blocks by descending length and each block meets each
-block of queries. A query's threshold is its k-th best score among the longest
-vectors of all. Within a block, vectors go by in descending length:
+Vectors are packed into blocks by descending length. A query's threshold is its
+k-th best score among the longest vectors of all. A block of queries meets only
+those blocks whose longest vector can reach one of its thresholds. Within a
+block, vectors go by in descending length:
 
 * once length times query length is below every threshold, the rest is skipped;
 * the directions in which the vectors vary most (from a singular value
@@ -27,7 +28,8 @@ from termindex.sources.storage import new_run_dir, stage
 #: Up to 1000 rows of a window, Spark lets each partition first keep only its own (windowGroupLimitThreshold).
 HEAD, STEP, QUERY_BLOCK, VECTOR_BLOCK = 1000, 512, 1024, 4096
 
-_BLOCK = "size int, ids array<long>, cells array<long>"
+_BLOCK = "size int, ids array<long>, cells array<long>, longest double"
+_QUERIES = "query_size int, query_ids array<long>, query_cells array<long>, least array<long>, needed double"
 
 
 def _matrix(cells: list[int] | np.ndarray, size: int) -> np.ndarray:
@@ -42,6 +44,10 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a @ b.T
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt((vectors.astype(float) ** 2).sum(1))
+
+
 def _pack(rows: int):
     """Pack consecutive vectors of equal size into blocks of ``rows``."""
 
@@ -52,7 +58,28 @@ def _pack(rows: int):
                 own = np.flatnonzero(sizes == size)
                 for k in range(0, len(own), rows):
                     part = batch.take(pa.array(own[k : k + rows]))
-                    yield pa.record_batch([pa.array([size], pa.int32()), [part["vec_id"].to_pylist()], [part["cells"].values.to_numpy()[part["cells"].offsets[0].as_py() :]]], pa.schema([("size", pa.int32()), ("ids", pa.list_(pa.int64())), ("cells", pa.list_(pa.int64()))]))
+                    cells = part["cells"].flatten().to_numpy()
+                    columns = ([size], [part["vec_id"].to_pylist()], [cells], [_lengths(_matrix(cells, size)).max()])
+                    types = (pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.float64())
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["size", "ids", "cells", "longest"])
+
+    return run
+
+
+def _thresholds(k: int, heads: dict[int, np.ndarray]):
+    """Score that each query's answers have at least, and the length that a vector needs to reach one of them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least, needed = [], []
+            for size, cells in zip(batch["size"].to_pylist(), batch["cells"]):
+                queries = _matrix(cells.values.to_numpy(), size)
+                first = np.sort(_products(queries, heads[size]), 1)
+                # One head vector may be the query itself, so the k-th best other one is at worst the next.
+                least.append(first[:, -k - 1] if first.shape[1] > k else np.full(len(queries), np.iinfo(np.int64).min))
+                # A little less than needed, for rounding. A query of zeros scores 0 with every vector.
+                needed.append(float(((least[-1].astype(float) - 1) / np.maximum(_lengths(queries), 1e-9)).min()) * (1 - 1e-6))
+            yield pa.record_batch([batch["size"], batch["ids"], batch["cells"], pa.array(least, pa.list_(pa.int64())), pa.array(needed)], ["query_size", "query_ids", "query_cells", "least", "needed"])
 
     return run
 
@@ -66,15 +93,12 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array([m.ravel() for m in sums.values()], pa.list_(pa.float64()))], ["size", "moment"])
 
 
-def _best(k: int, heads: dict[int, np.ndarray], turns: dict[int, np.ndarray]):
-    def search(size: int, query_ids, queries, ids, vectors) -> tuple[np.ndarray, ...]:
+def _best(k: int, turns: dict[int, np.ndarray]):
+    def search(size: int, query_ids, queries, least, ids, vectors) -> tuple[np.ndarray, ...]:
         turn, half = turns[size], max(1, size // 4)
-        lengths = np.sqrt((vectors.astype(float) ** 2).sum(1))
+        lengths = _lengths(vectors)
         order = np.argsort(-lengths, kind="stable")
         ids, vectors, lengths = ids[order], vectors[order], lengths[order]
-        first = np.sort(_products(queries, heads[size]), 1)
-        # One head vector may be the query itself, so the k-th best other one is at worst the next.
-        least = first[:, -k - 1] if first.shape[1] > k else np.full(len(queries), np.iinfo(np.int64).min)
         turned = queries.astype(float) @ turn
         rest = np.sqrt((turned[:, half:] ** 2).sum(1))
         reach = np.sqrt((turned**2).sum(1))
@@ -103,8 +127,8 @@ def _best(k: int, heads: dict[int, np.ndarray], turns: dict[int, np.ndarray]):
         for batch in batches:
             for i in range(batch.num_rows):
                 size = batch["size"][i].as_py()
-                row = {c: batch[c][i].values.to_numpy() for c in ("query_ids", "query_cells", "ids", "cells")}
-                found = search(size, row["query_ids"], _matrix(row["query_cells"], size), row["ids"], _matrix(row["cells"], size))
+                row = {c: batch[c][i].values.to_numpy() for c in ("query_ids", "query_cells", "least", "ids", "cells")}
+                found = search(size, row["query_ids"], _matrix(row["query_cells"], size), row["least"], row["ids"], _matrix(row["cells"], size))
                 yield pa.record_batch(list(map(pa.array, found)), ["query_id", "vec_id", "score"])
 
     return run
@@ -148,8 +172,9 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: in
     turns = {size: np.linalg.svd(np.reshape(m, (size, size)))[0] for size, m in sums.items()}
 
     queries = rows.where("query").select("vec_id", "size", "cells").mapInArrow(_pack(QUERY_BLOCK), _BLOCK)
-    queries = stage(queries.toDF("query_size", "query_ids", "query_cells"), f"{folder}/queries")
-    pairs = blocks.join(queries, F.col("size") == F.col("query_size")).select("size", "query_ids", "query_cells", "ids", "cells")
-    found = pairs.mapInArrow(_best(k, heads, turns), "query_id long, vec_id long, score long")
+    queries = stage(queries.mapInArrow(_thresholds(k, heads), _QUERIES), f"{folder}/queries")
+    in_reach = (F.col("size") == F.col("query_size")) & (F.col("longest") >= F.col("needed"))
+    pairs = blocks.join(queries, in_reach).select("size", "query_ids", "query_cells", "least", "ids", "cells")
+    found = pairs.mapInArrow(_best(k, turns), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -7,11 +7,13 @@ import os
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from termindex.llm import contamination, vector_search
 from termindex.llm.components import connected_components
 from termindex.llm.contamination import find_contamination, remove_contaminated
 from termindex.llm.licenses import NOTICES, find_notices, license_report, scan_licenses
@@ -163,6 +165,21 @@ def test_vectors(spark):
     assert found == expected
 
 
+def test_short_vectors_are_left_out_of_the_comparison(spark, monkeypatch):
+    # Blocks are so small that most hold only vectors too short to be an answer.
+    for name, rows in (("HEAD", 20), ("VECTOR_BLOCK", 16), ("QUERY_BLOCK", 4)):
+        monkeypatch.setattr(vector_search, name, rows)
+    draw = np.random.default_rng(6)
+    vectors = {k: np.floor(256 * draw.normal(size=6) * 0.98**k).astype(int) for k in range(400)} | {450: np.zeros(6, int)}
+    rows = [(k, [float(x) / 256 for x in v]) for k, v in vectors.items()]
+    found = {tuple(r) for r in largest_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0).collect()}
+    expected = set()
+    for q in (k for k in vectors if k % 50 == 0):
+        best = sorted((-int(vectors[q] @ v), k) for k, v in vectors.items() if k != q)[:5]
+        expected |= {(q, n + 1, k, -s) for n, (s, k) in enumerate(best)}
+    assert found == expected
+
+
 def test_longest_vectors_are_limited_before_the_window(spark):
     assert int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")) >= HEAD
 
@@ -220,6 +237,24 @@ def test_contamination_of_edited_copies(spark):
     assert {r.doc_id for r in find_contamination(docs, tests).collect()} == {0, 1, 2}
 
 
+def test_contamination_equals_alignment_of_all_pairs(spark, monkeypatch):
+    # Made-up words and edits; items are spread over several blocks.
+    monkeypatch.setattr(contamination, "BLOCK", 500)
+    draw = random.Random(3)
+    items = [[draw.randrange(60) for _ in range(draw.choice((1, 2, 4, 9, 25)))] for _ in range(40)]
+    texts = []
+    for _ in range(120):
+        copy = [draw.randrange(60) if draw.random() < 0.2 else w for w in draw.choice(items) if draw.random() > 0.1]
+        texts.append([*draw.choices(range(60), k=20), *copy, *draw.choices(range(60), k=20)])
+    expected = set()
+    for (i, item), (k, text) in product(enumerate(items), enumerate(texts)):
+        score = contamination.align(np.array(item), np.array(text))[0]
+        if score >= max(0.5 * len(item), min(len(item), 3)):
+            expected.add((k, i, round(score / len(item), 9)))
+    docs, tests = (spark.createDataFrame([(k, " ".join(f"w{w}" for w in t)) for k, t in enumerate(rows)], f"{key} long, text string") for rows, key in ((texts, "doc_id"), (items, "item_id")))
+    assert {(r.doc_id, r.item_id, round(r.score, 9)) for r in find_contamination(docs, tests).collect()} == expected
+
+
 def test_contamination_by_short_items_and_scripts_without_blanks(spark):
     texts = ["前文今天天气很好我们去公园后文", "the red fox ran", "the fox is red", "天气"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
