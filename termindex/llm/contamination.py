@@ -30,7 +30,8 @@ from termindex.llm.words import PLAIN, Words, sliced_words
 #: Least score of a match, as far as the item has so many words; characters of test items looked for at once.
 LEAST_WORDS, BLOCK = 3, 8_000_000
 #: Characters of scripts that put no blanks between words; each counts as a word.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+#: All are from U+0E00 on, which is quicker to tell than the script of a character.
+UNSPACED = r"[\u0E00-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]]"
 
 
 def _comparable(text: Column) -> Column:
