@@ -5,13 +5,18 @@ from __future__ import annotations
 import datetime
 import math
 import os
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from termindex.operators import related
+from termindex.operators.corpus import distinct_lines
 from termindex.operators.leaks import benchmark_leaks
 from termindex.operators.related import related_documents
+from termindex.operators.reports import document_lengths
 from termindex.operators.search import collocations, document_keywords, neighbour_counts, ranked_search
-from termindex.streaming import queries
+from termindex.streaming import queries, streams
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +74,21 @@ def test_late_files(spark, tmp_path):
     spark.createDataFrame(rows, "path string, file_name string, size long, modified timestamp, landed timestamp").write.parquet(str(tmp_path / "corpus_files.parquet"))
     found = {(r.path, r.lag_hours) for r in queries.late_file_arrivals(spark, str(tmp_path)).collect()}
     assert found == {("a/late", 24.5), ("a/_hidden", 48.0)}
+
+
+def test_related_documents_across_blocks(spark, monkeypatch):
+    """Cosines of all pairs, worked out one by one, whatever blocks the documents fall into."""
+    monkeypatch.setattr(related, "BLOCK", 3)
+    monkeypatch.setattr(related, "STEP", 2)
+    texts = {f"d{k:02d}": {f"w{(k * j) % 17}": 1 + (k + j) % 3 for j in range(1, 9)} for k in range(20)}
+    df = Counter(word for text in texts.values() for word in text)
+    weights = {doc: {w: n * math.log(len(texts) / df[w]) for w, n in text.items()} for doc, text in texts.items()}
+    length = {doc: math.hypot(*own.values()) for doc, own in weights.items()}
+    expected = set()
+    for doc, own in weights.items():
+        scores = {o: round(sum(w * other.get(t, 0) for t, w in own.items()) / (length[doc] * length[o]), 6) for o, other in weights.items() if o != doc and length[doc] * length[o]}
+        best = sorted((-s, o) for o, s in scores.items() if s > 0)[:4]
+        expected |= {(doc, rank, o, -s) for rank, (s, o) in enumerate(best, 1)}
+    rows = [(word, doc, n) for doc, text in texts.items() for word, n in text.items()]
+    found = related_documents(spark.createDataFrame(rows, "term string, doc string, tf long").repartition(1), limit=4)
+    assert {tuple(r) for r in found.collect()} == expected
