@@ -5,9 +5,10 @@ from hidden files, and the first line of a file may start with a byte-order
 mark. Loading keeps one row per (path, offset) from visible files, drops the
 mark and names each line's document after its file.
 
-At scale the de-duplication is one hash shuffle of the lines with a
-map-side partial aggregate, so a line delivered many times is collapsed
-before the shuffle and a hot file spreads over all tasks by its offsets.
+At scale the de-duplication is one hash shuffle of the lines by file and
+stretch of offsets. A long file spreads over all tasks by its stretches, and
+since the lines of a stretch stay together, later counts per word and document
+shrink before they are shuffled.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from termindex.functions.text import (
 
 LINE_KEY = ["path", "offset"]
 
+#: Bytes of a file whose lines are kept together.
+STRETCH = 1 << 20
+
 
 def visible_lines(lines: DataFrame) -> DataFrame:
     """Rows of landed lines whose file is not hidden."""
@@ -41,8 +45,10 @@ def distinct_lines(lines: DataFrame, with_landed: bool = True) -> DataFrame:
     # row keeps one per line; it runs as a hash aggregate, where keeping the
     # first text per (path, offset) would need a sort of the whole corpus.
     # Leaving out ``landed`` when it is not needed keeps it out of the shuffle.
+    # The stretch is one of the columns compared, so the distinct needs no shuffle of its own.
     extra = ["landed"] if with_landed else []
-    kept = visible_lines(lines).select(*LINE_KEY, "text", *extra).distinct()
+    stretch = F.floor(F.col("offset") / STRETCH).alias("stretch")
+    kept = visible_lines(lines).select(*LINE_KEY, "text", *extra, stretch).repartition("path", "stretch").distinct()
     return kept.select(
         *LINE_KEY,
         without_mark(F.col("text"), F.col("offset")).alias("text"),

@@ -92,3 +92,11 @@ def test_related_documents_across_blocks(spark, monkeypatch):
     rows = [(word, doc, n) for doc, text in texts.items() for word, n in text.items()]
     found = related_documents(spark.createDataFrame(rows, "term string, doc string, tf long").repartition(1), limit=4)
     assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_lines_of_a_file_stay_together(spark):
+    """Copies go, and one task has all lines of a stretch, so that it can add up their words."""
+    rows = [(f"in/{name}.txt.segmented", k * 10, "a b") for name in "abcdefgh" for k in range(50)]
+    kept = distinct_lines(spark.createDataFrame(rows + rows[:7], "path string, offset long, text string"), with_landed=False)
+    parts = kept.groupBy("path", F.spark_partition_id().alias("part")).count().collect()
+    assert sorted(r["count"] for r in parts) == [50] * 8
