@@ -65,12 +65,13 @@ def postings_in_record_order(tf: DataFrame) -> DataFrame:
     postings are sorted and totalled in buffers that spill to disk and never
     gathered in an array, so a word may stand in any number of documents.
     """
-    keyed = tf.withColumn("record_key", record_order(F.col("term"))).repartitionByRange("record_key")
+    # The record key holds the word, which need not be shuffled beside it.
+    keyed = tf.select(record_order(F.col("term")).alias("record_key"), "doc", "tf").repartitionByRange("record_key")
     word = Window.partitionBy("record_key").orderBy("doc")
     whole = word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return keyed.select(
         "record_key",
-        "term",
+        F.left("record_key", F.length("record_key") - 1).alias("term"),
         "doc",
         "tf",
         F.row_number().over(word).alias("place"),
