@@ -54,19 +54,21 @@ def corpus_profile(corpus: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def document_lengths(corpus: DataFrame, tf: DataFrame) -> DataFrame:
-    """Per document: files merged into it, lines, word occurrences and distinct words."""
-    per_file = line_words(corpus).groupBy("doc", "path").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("n_words").alias("tokens")
-    )
-    per_doc = per_file.groupBy("doc").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.sum("lines").alias("lines"),
-        F.sum("tokens").alias("tokens"),
-    )
-    distinct_terms = tf.groupBy("doc").agg(F.count(F.lit(1)).alias("distinct_terms"))
-    return per_doc.join(distinct_terms, "doc", "left").select(
-        "doc", "files", "lines", "tokens", F.coalesce("distinct_terms", F.lit(0)).cast("long").alias("distinct_terms")
+def document_lengths(corpus: DataFrame) -> DataFrame:
+    """Per document: files merged into it, lines, word occurrences and distinct words.
+
+    The corpus is read once: every line counts once for its file, under no word,
+    and once for each of its words.
+    """
+    each = F.explode(F.concat(F.array(F.lit(None).cast("string")), words(F.col("text")))).alias("term")
+    rows = corpus.select("doc", "path", each).withColumn("path", F.when(F.col("term").isNull(), F.col("path")))
+    counts = rows.groupBy("doc", "path", "term").count()
+    of_words = F.col("term").isNotNull()
+    return counts.groupBy("doc").agg(
+        F.count("path").alias("files"),
+        F.sum(F.when(of_words, 0).otherwise(F.col("count"))).alias("lines"),
+        F.sum(F.when(of_words, F.col("count")).otherwise(0)).alias("tokens"),
+        F.count("term").alias("distinct_terms"),
     )
 
 

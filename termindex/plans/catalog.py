@@ -283,8 +283,7 @@ def corpus_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_lengths(spark: SparkSession, tables: str) -> DataFrame:
-    corpus = _loaded(spark, tables)
-    return reports.document_lengths(corpus, jobs.corpus_term_frequency(corpus))
+    return reports.document_lengths(_loaded(spark, tables))
 
 
 def top_terms_by_df(spark: SparkSession, tables: str) -> DataFrame:

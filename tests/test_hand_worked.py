@@ -100,3 +100,9 @@ def test_lines_of_a_file_stay_together(spark):
     kept = distinct_lines(spark.createDataFrame(rows + rows[:7], "path string, offset long, text string"), with_landed=False)
     parts = kept.groupBy("path", F.spark_partition_id().alias("part")).count().collect()
     assert sorted(r["count"] for r in parts) == [50] * 8
+
+
+def test_document_lengths_read_the_corpus_once(spark):
+    rows = [("a", "x/a", "p q p"), ("a", "y/a", None), ("a", "x/a", ""), ("b", "b", " ")]
+    found = document_lengths(spark.createDataFrame(rows, "doc string, path string, text string"))
+    assert {tuple(r) for r in found.collect()} == {("a", 2, 3, 3, 2), ("b", 1, 1, 0, 0)}
