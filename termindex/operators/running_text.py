@@ -65,6 +65,7 @@ def _count_hits(terms: tuple[str, ...]):
 def hits_in_running_text(corpus: DataFrame, terms: DataFrame) -> DataFrame:
     """``(term, hits, docs)``: how often each term stands in the running text of ``(doc, text)`` lines.
 
+    ``corpus`` is read once for each block of terms, so pass a written table.
     Overlapping places count each, and it does not matter where words end. Only
     the first column of ``terms`` is read; null, empty and repeated terms are
     ignored. Terms without a hit have zeros.

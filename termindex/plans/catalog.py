@@ -418,7 +418,7 @@ def collocations_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def unsegmented_search_job(spark: SparkSession, tables: str) -> DataFrame:
     """Every row key of the term table in the running text, beside its occurrences as a word."""
-    corpus = index_corpus(spark, tables)
+    corpus = storage.stage(index_corpus(spark, tables), storage.new_run_dir(spark, "running-text"))
     keys = read_term_cells(spark, table_path(tables, "term_cells")).select("row_key")
     hits = running_text.hits_in_running_text(corpus, keys)
     words = token_ops.token_occurrences(corpus, keep=()).groupBy("term").agg(F.count(F.lit(1)).alias("word_hits"))
