@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from termindex.llm import contamination, vector_search
+from termindex.llm import contamination, personal_data, vector_search
 from termindex.llm.components import connected_components
 from termindex.llm.contamination import find_contamination, remove_contaminated
 from termindex.llm.licenses import NOTICES, find_notices, license_report, scan_licenses
@@ -273,6 +273,16 @@ def test_personal_data(spark):
     assert "card:0:19" in found[1].spans.split(",")
 
 
+def test_personal_data_judges_see_all_documents(spark, monkeypatch):
+    seen = []
+    fit, limit = personal_data.boosted_trees, personal_data._threshold
+    monkeypatch.setattr(personal_data, "boosted_trees", lambda x, y, **more: seen.append(len(y)) or fit(x, y, **more))
+    monkeypatch.setattr(personal_data, "_threshold", lambda odds, right: seen.append(len(right)) or limit(odds, right))
+    # Made-up addresses in 15 of 30,000 documents.
+    personal_data._judges(spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 15, "a@b.example").otherwise("none").alias("text")))
+    assert sum(seen) == 15
+
+
 def test_personal_data_in_wider_patterns(spark):
     # Made-up numbers.
     texts = ["4111 1111 1111 1111 5500 0000 0000 0004", "call (030) 1234-5678 now", "or 212-555-0147."]
