@@ -52,10 +52,27 @@ def read(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _new_attempt(spark: SparkSession, root: str, batch_id: int) -> str:
+    attempt = sum(known == batch_id for known, _, _ in _batches(spark, root))
+    return f"{root.rstrip('/')}/batch-{batch_id:012d}-{attempt:04d}"
+
+
+def append_batch(rows: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Save ``rows`` as those of batch ``batch_id`` alone, in place of earlier attempts, and read them back."""
+    return storage.stage(rows, _new_attempt(rows.sparkSession, root, batch_id))
+
+
+def read_batches(like: DataFrame, root: str, before: int) -> DataFrame | None:
+    """What ``append_batch`` saved of all batches below ``before``, if any, with the columns of ``like``."""
+    spark = like.sparkSession
+    # Attempts come in order, so the last complete one of a batch stays.
+    newest = {batch_id: path for batch_id, _, path in _batches(spark, root) if batch_id < before and _complete(spark, path)}
+    return spark.read.schema(like.schema).parquet(*newest.values()) if newest else None
+
+
 def merge_batch(changed: DataFrame, root: str, keys: list[str], batch_id: int) -> None:
     """Write snapshot ``batch_id``: the previous snapshot with ``changed`` rows replacing theirs."""
     spark = changed.sparkSession
-    attempt = sum(known == batch_id for known, _, _ in _batches(spark, root))
     previous = latest(spark, root, before=batch_id)
     if previous:
         others = [c for c in changed.columns if c not in keys]
@@ -63,4 +80,4 @@ def merge_batch(changed: DataFrame, root: str, keys: list[str], batch_id: int) -
         both = base.unionByName(changed.withColumn("turn", F.lit(1)))
         newest = both.groupBy(*keys).agg(F.max_by(F.struct(*others), "turn").alias("newest"))
         changed = newest.select(*keys, "newest.*").select(*changed.columns)
-    changed.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/batch-{batch_id:012d}-{attempt:04d}")
+    changed.write.mode("errorifexists").parquet(_new_attempt(spark, root, batch_id))

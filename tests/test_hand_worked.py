@@ -106,3 +106,11 @@ def test_document_lengths_read_the_corpus_once(spark):
     rows = [("a", "x/a", "p q p"), ("a", "y/a", None), ("a", "x/a", ""), ("b", "b", " ")]
     found = document_lengths(spark.createDataFrame(rows, "doc string, path string, text string"))
     assert {tuple(r) for r in found.collect()} == {("a", 2, 3, 3, 2), ("b", 1, 1, 0, 0)}
+
+
+def test_saved_batches_are_replaced_not_added(spark, tmp_path):
+    """A repeated micro-batch counts once, and touched words get the counts of all micro-batches."""
+    first, second = (spark.createDataFrame(rows, "doc string, text string") for rows in ([("a", "x x y")], [("a", "x"), ("b", "x")]))
+    for lines, number in ((first, 0), (first, 0), (second, 1), (second, 1)):
+        found = {tuple(r) for r in streams.term_stat_updates(lines, str(tmp_path / "counts"), number).collect()}
+    assert found == {("x", 4, 2, 2.0)}
