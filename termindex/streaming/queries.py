@@ -63,8 +63,7 @@ def streaming_corpus_load(spark: SparkSession, tables: str) -> DataFrame:
 
 def streaming_index(spark: SparkSession, tables: str) -> DataFrame:
     run = storage.new_run_dir(spark, "streaming-index")
-    query = streams.start_index(_lines(spark, tables), f"{run}/stats", f"{run}/checkpoint",
-                                  state_partitions=_state_partitions(spark))
+    query = streams.start_index(_lines(spark, tables), f"{run}/stats", f"{run}/checkpoint")
     _run(query)
     return keyed_table.read(spark, f"{run}/stats", STATS_SCHEMA)
 
@@ -73,8 +72,7 @@ def streaming_term_table_upsert(spark: SparkSession, tables: str) -> DataFrame:
     run = storage.new_run_dir(spark, "streaming-upsert")
     table = f"{run}/term_table"
     jobs.import_term_cells(read_term_cells(spark, table_path(tables, "term_cells")), table)
-    query = streams.start_term_table_upsert(_lines(spark, tables), table, f"{run}/checkpoint",
-                                  state_partitions=_state_partitions(spark))
+    query = streams.start_term_table_upsert(_lines(spark, tables), table, f"{run}/checkpoint")
     _run(query)
     return read_term_table(spark, table).select("row_key", "family", "qualifier", "value")
 

@@ -116,3 +116,22 @@ def test_replayed_batch_is_not_applied_twice(spark, scratch):
     keyed_table.merge_batch(second, root, ["term"], 1)
     rows = sorted(tuple(r) for r in keyed_table.read(spark, root, first.schema).collect())
     assert rows == [("a", 1), ("b", 5), ("c", 1)]
+
+
+def test_late_copies_are_no_new_lines(spark, scratch):
+    """A line counts in the first micro-batch that holds it, also when that one is repeated."""
+    rows = [[("in/a.txt.segmented", 0, "x y"), ("in/a.txt.segmented", 0, "x y"), ("in/_a.txt.segmented", 0, "x")],
+            [("in/a.txt.segmented", 0, "x y"), ("in/a.txt.segmented", 4, "z"), ("in/b.txt.segmented", 0, None)]]
+    expected = [{("a", "x y")}, {("a", "z"), ("b", None)}]
+    for number in (0, 0, 1, 1):
+        lines = spark.createDataFrame(rows[number], "path string, offset long, text string")
+        found = [tuple(r) for r in streams.new_lines(lines, f"{scratch}/lines", number).collect()]
+        assert len(found) == len(expected[number]) and set(found) == expected[number]
+
+
+def test_index_stream_keeps_no_state_in_memory(spark, landed_chunks, scratch):
+    stream = streams.landed_line_stream(spark, os.path.dirname(landed_chunks[0]))
+    query = streams.start_index(stream, f"{scratch}/stats", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    assert query.exception() is None and query.recentProgress
+    assert not any(progress["stateOperators"] for progress in query.recentProgress)
