@@ -52,14 +52,20 @@ def corpus_from_text_files(files: DataFrame, strip_chars: int = DOC_SUFFIX_CHARS
     return files.select(doc_name(F.col("file_name"), strip_chars).alias("doc"), "text")
 
 
+#: Stored bytes of a corpus for each task that counts or sorts its words.
+TASK_BYTES = 8 << 20
+
+
 def spread(corpus: DataFrame) -> DataFrame:
     """Spread a ``(doc, text)`` corpus over the cluster by document.
 
     A large Parquet row group or an unsplittable file is read by one task; this
     lets every core tokenize. Counting words by document then needs no further
-    shuffle.
+    shuffle. A larger corpus gets more tasks, not larger ones, since a task
+    holds the counts of all its documents.
     """
-    return corpus.repartition("doc")
+    tasks = -(-storage.input_bytes(corpus) // TASK_BYTES)
+    return corpus.repartition(max(corpus.sparkSession.sparkContext.defaultParallelism, tasks), "doc")
 
 
 def corpus_term_frequency(corpus: DataFrame) -> DataFrame:
