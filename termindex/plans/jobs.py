@@ -68,6 +68,17 @@ def spread(corpus: DataFrame) -> DataFrame:
     return corpus.repartition(max(corpus.sparkSession.sparkContext.defaultParallelism, tasks), "doc")
 
 
+def sized_tasks(corpus: DataFrame):
+    """While this context lasts, shuffles have more partitions the larger the files of ``corpus`` are.
+
+    So counts and sorted postings fit in a task's memory and are not spilled.
+    Adaptive execution joins partitions that turn out small.
+    """
+    spark, name = corpus.sparkSession, "spark.sql.shuffle.partitions"
+    tasks = -(-storage.input_bytes(corpus) // TASK_BYTES)
+    return storage.settings(spark, {name: str(max(int(spark.conf.get(name)), tasks))})
+
+
 def corpus_term_frequency(corpus: DataFrame) -> DataFrame:
     """``(term, doc, tf)`` of a ``(doc, text)`` corpus."""
     return term_frequency(token_occurrences(corpus))
@@ -108,8 +119,9 @@ def index_job(corpus: DataFrame, output: str, table: str) -> str:
     spark = corpus.sparkSession
     check_absent(spark, output)
     run = storage.new_run_dir(spark, "index-job")
-    tf = storage.stage(corpus_term_frequency(corpus), f"{run}/term_frequency")
-    write_index(tf, output)
+    with sized_tasks(corpus):
+        tf = storage.stage(corpus_term_frequency(corpus), f"{run}/term_frequency")
+        write_index(tf, output)
     return upsert_means(spark, table, term_statistics(tf))
 
 
@@ -119,7 +131,8 @@ def index_records_job(corpus: DataFrame, output: str) -> None:
     Fails before any work if ``output`` exists.
     """
     check_absent(corpus.sparkSession, output)
-    write_index(corpus_term_frequency(corpus), output)
+    with sized_tasks(corpus):
+        write_index(corpus_term_frequency(corpus), output)
 
 
 def table_rebuild_job(corpus: DataFrame, table: str) -> str:

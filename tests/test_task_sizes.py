@@ -21,3 +21,17 @@ def test_documents_are_spread_by_size(corpus):
     spread = jobs.spread(corpus)
     assert spread.rdd.getNumPartitions() >= 40
     assert sorted(spread.collect()) == sorted(corpus.collect())
+
+
+@pytest.mark.parametrize(("job", "step"), [(jobs.index_records_job, "write_index")])
+def test_records_are_sorted_in_tasks_by_size(spark, corpus, scratch, monkeypatch, job, step):
+    setting, write, seen = "spark.sql.shuffle.partitions", getattr(jobs, step), []
+
+    def watched(tf, output):
+        seen.append(int(spark.conf.get(setting)))
+        write(tf, output)
+
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(jobs, step, watched)
+    job(corpus, f"{scratch}/out")
+    assert seen[0] >= 40 and spark.conf.get(setting) == before
