@@ -23,7 +23,7 @@ def test_documents_are_spread_by_size(corpus):
     assert sorted(spread.collect()) == sorted(corpus.collect())
 
 
-@pytest.mark.parametrize(("job", "step"), [(jobs.index_records_job, "write_index")])
+@pytest.mark.parametrize(("job", "step"), [(jobs.report_job, "write_report"), (jobs.index_records_job, "write_index")])
 def test_records_are_sorted_in_tasks_by_size(spark, corpus, scratch, monkeypatch, job, step):
     setting, write, seen = "spark.sql.shuffle.partitions", getattr(jobs, step), []
 
