@@ -6,9 +6,10 @@ import re
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pytest
 
-from termindex.operators import running_text
+from termindex.operators import running_text, topics
 from termindex.operators.running_text import hits_in_running_text, segment
 from termindex.operators.topics import document_topics
 from termindex.plans import catalog
@@ -90,3 +91,19 @@ def test_topics_set_themes_apart(spark):
     words = {r.topic: set(r.words.split()[:5]) for r in found}
     assert words[first["ship0"]] == set(sea) and words[first["court0"]] == set(law)
     assert document_topics(spark.createDataFrame([], "term string, doc string, tf long")).collect() == []
+
+
+def test_documents_settle_in_few_rounds_on_alike_themes(monkeypatch):
+    rng = np.random.default_rng(0)
+    themes = rng.dirichlet(np.full(300, 50.0), 4)
+    counts, prior = rng.poisson(3, (20, 300)).astype(float), np.full(4, 0.1)
+    counts[3] = 0
+    mean_logs, rounds = topics._mean_logs, []
+    monkeypatch.setattr(topics, "_mean_logs", lambda weights: rounds.append(1) or mean_logs(weights))
+    found = topics.theme_weights(np.repeat(themes[None], 20, 0), counts, prior)
+    # Plain rounds need thousands of repeats here.
+    assert len(rounds) < 400
+    shares = np.exp(mean_logs(found))
+    again = prior + shares * ((counts / (shares @ themes)) @ themes.T)
+    assert np.abs(again - found).mean(1).max() < topics.CLOSE
+    assert np.allclose(found.sum(1), counts.sum(1) + prior.sum())
