@@ -72,11 +72,13 @@ def sized_tasks(corpus: DataFrame):
     """While this context lasts, shuffles have more partitions the larger the files of ``corpus`` are.
 
     So counts and sorted postings fit in a task's memory and are not spilled.
-    Adaptive execution joins partitions that turn out small.
+    Adaptive execution joins partitions that turn out small, but only up to
+    twice TASK_BYTES: counts take many times as much memory as when shuffled.
     """
     spark, name = corpus.sparkSession, "spark.sql.shuffle.partitions"
     tasks = -(-storage.input_bytes(corpus) // TASK_BYTES)
-    return storage.settings(spark, {name: str(max(int(spark.conf.get(name)), tasks))})
+    joined = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(2 * TASK_BYTES)}
+    return storage.settings(spark, {name: str(max(int(spark.conf.get(name)), tasks)), **joined})
 
 
 def corpus_term_frequency(corpus: DataFrame) -> DataFrame:

@@ -35,3 +35,10 @@ def test_records_are_sorted_in_tasks_by_size(spark, corpus, scratch, monkeypatch
     monkeypatch.setattr(jobs, step, watched)
     job(corpus, f"{scratch}/out")
     assert seen[0] >= 40 and spark.conf.get(setting) == before
+
+
+def test_small_partitions_are_joined_only_up_to_the_size_of_a_task(spark, corpus):
+    # Else partitions of so small a corpus would always be joined.
+    with jobs.storage.settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}), jobs.sized_tasks(corpus):
+        counts = jobs.corpus_term_frequency(corpus)
+        assert counts.rdd.getNumPartitions() >= 20
